@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderbase.operators import relational
+from orderbase.operators import audit, relational
 from orderbase.plans import reports
 from orderbase.warehouse import read_warehouse
 
@@ -128,3 +128,26 @@ def most_frequent_value(spark: SparkSession, base: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, base: str) -> DataFrame:
     return relational.count_rows(read_warehouse(spark, base))
+
+
+# Audits ------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return audit.check_not_null(read_warehouse(spark, base))
+
+
+def check_string_length(spark: SparkSession, base: str) -> DataFrame:
+    return audit.check_string_length(read_warehouse(spark, base))
+
+
+def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    return audit.check_primary_key(read_warehouse(spark, base))
+
+
+def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
+    return audit.check_foreign_key(read_warehouse(spark, base))
+
+
+def audit_all_tables(spark: SparkSession, base: str) -> DataFrame:
+    return audit.audit_tables(read_warehouse(spark, base))
