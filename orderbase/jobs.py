@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderbase.operators import audit, relational
-from orderbase.plans import reports
-from orderbase.warehouse import read_warehouse
+from orderbase.plans import refresh, reports
+from orderbase.schema import LOAD_ORDER, ORDERS, spec
+from orderbase.session import new_database_name, new_run_dir
+from orderbase.sources import delimited, load
+from orderbase.streaming import delivery
+from orderbase.warehouse import parquet_path, read_warehouse
 
 
 def _wh(spark: SparkSession, base: str, tables: list[str]):
@@ -151,3 +155,123 @@ def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_all_tables(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_tables(read_warehouse(spark, base))
+
+
+# Delivered files --------------------------------------------------------
+
+LINES_TABLE = "tbl_lines"
+
+
+def read_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The delivery's numbered text lines."""
+    return spark.read.parquet(parquet_path(base, LINES_TABLE))
+
+
+def _scan_file(table: str):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return delimited.scan_table_file(read_lines(spark, base), table)
+
+    job.__name__ = f"scan_{table}_file"
+    job.__doc__ = f"Typed rows of the valid lines of the delivered {table} files."
+    return job
+
+
+scan_region_file = _scan_file("region")
+scan_nation_file = _scan_file("nation")
+scan_supplier_file = _scan_file("supplier")
+scan_part_file = _scan_file("part")
+scan_partsupp_file = _scan_file("partsupp")
+scan_customer_file = _scan_file("customer")
+scan_orders_file = _scan_file("orders")
+scan_lineitem_file = _scan_file("lineitem")
+
+
+def scan_delimited(spark: SparkSession, base: str) -> DataFrame:
+    return delimited.file_summary(read_lines(spark, base))
+
+
+def parse_date(spark: SparkSession, base: str) -> DataFrame:
+    return delimited.order_date_fields(read_lines(spark, base))
+
+
+def parse_numeric(spark: SparkSession, base: str) -> DataFrame:
+    return delimited.order_number_fields(read_lines(spark, base))
+
+
+def scan_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored suppliers table exactly as stored."""
+    return read_warehouse(spark, base, ["supplier"])["supplier"]
+
+
+# Loads into a fresh database ---------------------------------------------
+
+
+def _fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    name = new_database_name(label)
+    return name, new_run_dir(spark, name)
+
+
+def _loaded(spark: SparkSession, base: str, label: str) -> str:
+    database, location = _fresh_database(spark, label)
+    load.refresh_tables(spark, read_lines(spark, base), database, location)
+    return database
+
+
+def load_all_tables(spark: SparkSession, base: str) -> DataFrame:
+    database = _loaded(spark, base, "bulk_load")
+    return load.row_counts(spark, database)
+
+
+def load_report(spark: SparkSession, base: str) -> DataFrame:
+    database, location = _fresh_database(spark, "load_report")
+    results = load.refresh_tables(spark, read_lines(spark, base), database, location)
+    return load.load_report(spark, results)
+
+
+def load_errors(spark: SparkSession, base: str) -> DataFrame:
+    database = _loaded(spark, base, "load_errors")
+    return spark.table(load.qualified(database, load.QUARANTINE_TABLE))
+
+
+def copy_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:
+    database, location = _fresh_database(spark, "copy")
+    return load.copy_all_or_nothing(spark, read_lines(spark, base), database, location)
+
+
+def load_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored orders table plus the delivered orders lines, appended.
+
+    The stored orders are first copied into a fresh catalog table (the
+    warehouse the delivery is appended to), then the delivery is loaded.
+    """
+    database, location = _fresh_database(spark, "orders_append")
+    load.create_database(spark, database, location)
+    load.create_tables(spark, database, (ORDERS,))
+    stored = read_warehouse(spark, base, ["orders"])["orders"]
+    load.append_rows(stored, database, ORDERS)
+    load.load_table(spark, read_lines(spark, base), database, ORDERS)
+    return spark.table(load.qualified(database, ORDERS.name))
+
+
+def audit_delivery(spark: SparkSession, base: str) -> DataFrame:
+    database, location = _fresh_database(spark, "audit")
+    return refresh.audit_delivery(spark, read_lines(spark, base), database, location)
+
+
+def refresh_and_report(spark: SparkSession, base: str) -> DataFrame:
+    database, location = _fresh_database(spark, "refresh")
+    return refresh.refresh_and_report(spark, read_lines(spark, base), database, location).reports
+
+
+def stream_load_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the delivery's line files into the eight tables; table sizes."""
+    run = new_run_dir(spark, "delivery_stream")
+    query = delivery.start_delivery_stream(
+        spark,
+        base,
+        f"{run}/tables",
+        f"{run}/checkpoint",
+        file_glob=f"{LINES_TABLE}.parquet",
+    )
+    query.awaitTermination()
+    return delivery.streamed_row_counts(spark, f"{run}/tables")

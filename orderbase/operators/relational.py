@@ -488,3 +488,8 @@ SELECT o_orderkey, o_totalprice, o_orderdate FROM purchase_orders
 ORDER BY o_orderdate DESC NULLS LAST, o_orderkey ASC NULLS LAST, o_totalprice ASC NULLS LAST
 LIMIT 10
 """
+
+
+SCAN_TABLE_SQL = """
+SELECT s_suppkey, s_name, s_address, s_nationkey, s_phone, s_acctbal, s_comment FROM suppliers
+"""

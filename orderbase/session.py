@@ -37,9 +37,11 @@ def _configured_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written data, as the session names it."""
     configured = _configured_dir(spark)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderbase-"))
         return sc.getCheckpointDir().rstrip("/")

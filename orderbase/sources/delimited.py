@@ -178,3 +178,39 @@ def file_summary(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"),
     )
+
+
+def _orders_fields(lines: DataFrame, at_least: int) -> DataFrame:
+    """Orders-file lines with at least ``at_least`` ``|``-separated fields
+    (the trailing ``|`` counts as opening an empty last field)."""
+    fields = F.split(F.col("line"), r"\|", -1)
+    return table_files(lines, "orders").select(
+        "file_name", "line_number", fields.alias("_fields")
+    ).where(F.size("_fields") >= at_least)
+
+
+def order_date_fields(lines: DataFrame) -> DataFrame:
+    """The fifth field of every orders line as delivered, and the date it names.
+
+    ``order_date`` is NULL unless the text is exactly ``YYYY-MM-DD`` for a
+    real calendar day.
+    """
+    raw = F.get(F.col("_fields"), 4)
+    return _orders_fields(lines, 5).select(
+        "file_name", "line_number", raw.alias("raw"), parse_date(raw).alias("order_date")
+    )
+
+
+def order_number_fields(lines: DataFrame) -> DataFrame:
+    """The first (key) and fourth (total price) fields of every orders line,
+    as delivered and parsed strictly (64-bit integer, two-place decimal)."""
+    key = F.get(F.col("_fields"), 0)
+    price = F.get(F.col("_fields"), 3)
+    return _orders_fields(lines, 4).select(
+        "file_name",
+        "line_number",
+        key.alias("raw_key"),
+        parse_integer(key, 64).alias("order_key"),
+        price.alias("raw_price"),
+        parse_decimal(price).alias("total_price"),
+    )
