@@ -8,6 +8,10 @@ The bulk load accepts exactly these spellings, with nothing trimmed first:
   digits, inside ``decimal(18,2)`` (16 integer digits);
 * dates: ``YYYY-MM-DD`` naming a real calendar day.
 
+Patterns end in ``\z`` (the very end of the text), not ``$``, which in Java
+regular expressions also matches before a final line break: ``'12\r'`` must
+stay invalid.
+
 Each parser returns NULL for an empty or malformed field.  The pattern check
 runs first, so Spark's lenient casts (which strip blanks or accept ``+``) never
 see a value the load would reject; ``try_cast`` then rejects overflow.
@@ -19,9 +23,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 DECIMAL_TYPE = T.DecimalType(18, 2)
 

@@ -39,7 +39,8 @@ def test_parsers_are_strict(spark):
         "42", "-7", " 42", "42 ", "+42", "4.0", "", "9223372036854775807",
         "9223372036854775808", "2147483647", "2147483648", "1.5", "-0.25",
         "1.", ".5", "1.234", "2024-02-29", "2023-02-29", "2024-13-01",
-        "2024-1-05", "1900-01-01", "2024-04-31", "abc",
+        "2024-1-05", "1900-01-01", "2024-04-31", "abc", "42\r", "42\n",
+        "1.5\r", "2024-02-29\n",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "raw string")
     got = {
@@ -54,7 +55,7 @@ def test_parsers_are_strict(spark):
     }
     assert got["42"] == (42, 42, decimal.Decimal("42.00"), None)
     assert got["-7"][:2] == (-7, -7)
-    for bad in (" 42", "42 ", "+42", "", "abc"):
+    for bad in (" 42", "42 ", "+42", "", "abc", "42\r", "42\n", "1.5\r", "2024-02-29\n"):
         assert got[bad] == (None, None, None, None), bad
     assert got["4.0"][:2] == (None, None)
     assert got["9223372036854775807"][:2] == (9223372036854775807, None)
