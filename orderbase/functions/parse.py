@@ -1,4 +1,4 @@
-"""Strict parsing of delimited text fields into typed values.
+r"""Strict parsing of delimited text fields into typed values.
 
 The bulk load accepts exactly these spellings, with nothing trimmed first:
 

@@ -119,11 +119,17 @@ def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
                 F.when(raw.isNotNull() & value.isNull(), F.lit(f"bad {word} {c.name}"))
             )
 
-    return parsed.select(
+    checked = parsed.select(
         *LINE_COLUMNS,
         F.coalesce(*faults).alias("reason"),
         *table.column_names,
     )
+    # Each line leaves through a one-row generator.  Catalyst pushes a filter
+    # on ``reason`` (valid rows, rejected lines) through projections by
+    # substituting the expressions behind it, which would split and parse
+    # every line once per field reference; a filter on a generator's output
+    # stays above it, so every line is split and parsed exactly once.
+    return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
 def valid_rows(validated: DataFrame, table: TableSpec | str) -> DataFrame:
