@@ -55,6 +55,14 @@ def format_rows(spark: SparkSession, base: str) -> DataFrame:
     return reports.format_rows(_wh(spark, base, GEO))
 
 
+def region_order_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.region_order_summary(_wh(spark, base, GEO))
+
+
+def lineitems_by_priority_and_year(spark: SparkSession, base: str) -> DataFrame:
+    return reports.lineitems_by_priority_and_year(_wh(spark, base, ["orders", "lineitem"]))
+
+
 # Relational operators ------------------------------------------------------
 
 
@@ -263,8 +271,8 @@ def refresh_and_report(spark: SparkSession, base: str) -> DataFrame:
     return refresh.refresh_and_report(spark, read_lines(spark, base), database, location).reports
 
 
-def stream_load_delivery(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the delivery's line files into the eight tables; table sizes."""
+def _streamed(spark: SparkSession, base: str) -> str:
+    """Stream the delivery's line files into fresh tables; their folder."""
     run = new_run_dir(spark, "delivery_stream")
     query = delivery.start_delivery_stream(
         spark,
@@ -274,4 +282,17 @@ def stream_load_delivery(spark: SparkSession, base: str) -> DataFrame:
         file_glob=f"{LINES_TABLE}.parquet",
     )
     query.awaitTermination()
-    return delivery.streamed_row_counts(spark, f"{run}/tables")
+    return f"{run}/tables"
+
+
+def stream_load_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the delivery's line files into the eight tables; table sizes."""
+    return delivery.streamed_row_counts(spark, _streamed(spark, base))
+
+
+def stream_load_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the delivery's line files; every line the stream quarantined.
+
+    The same lines, with the same reasons, as the bulk load's rejects.
+    """
+    return delivery.read_streamed_errors(spark, _streamed(spark, base))

@@ -244,3 +244,75 @@ SELECT CAST(row_number() OVER (ORDER BY o_orderdate DESC NULLS LAST, o_orderkey
        coalesce(strftime(o_orderdate, '%Y-%m-%d'), 'null') || ' | ' AS line
 FROM (""" + RECENT_ORDERS_IN_REGION_SQL + """) t
 """
+
+
+def region_order_summary(wh: Warehouse) -> DataFrame:
+    """Orders, customers and total order value per customer region.
+
+    Counts follow the row-level join of orders, customers, nations and
+    regions: ``order_rows`` counts joined rows (a repeated customer row
+    counts its orders again), ``customers`` counts the distinct customer
+    keys with at least one joined order, and ``total_value`` sums the order
+    prices.  Orders are first folded to one row per ``o_custkey`` (count and
+    sum), so a customer holding a large share of all orders travels through
+    the shuffle as one row per task, and the distinct count works on
+    customer keys, not order rows.
+    """
+    per_key = wh["orders"].groupBy("o_custkey").agg(
+        F.count("*").alias("orders"), F.sum("o_totalprice").alias("value")
+    )
+    customers = customer_geography(wh, []).select("c_custkey", "r_name")
+    joined = per_key.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    return (
+        joined.groupBy("r_name")
+        .agg(
+            F.sum("orders").cast("long").alias("order_rows"),
+            F.count_distinct("c_custkey").alias("customers"),
+            F.sum("value").cast(SPEND_TYPE).alias("total_value"),
+        )
+        .orderBy(F.col("r_name").asc_nulls_last())
+    )
+
+
+REGION_ORDER_SUMMARY_SQL = """
+SELECT rtrim(r.r_name) AS r_name, count(*) AS order_rows,
+       count(DISTINCT c.c_custkey) AS customers,
+       CAST(sum(o.o_totalprice) AS DECIMAL(28,2)) AS total_value
+FROM purchase_orders o
+JOIN customers c ON o.o_custkey = c.c_custkey
+JOIN nations n ON c.c_nationkey = n.n_nationkey
+JOIN regions r ON n.n_regionkey = r.r_regionkey
+GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+
+def lineitems_by_priority_and_year(
+    wh: Warehouse, start: date = date(1997, 4, 1), end: date = date(2003, 4, 1)
+) -> DataFrame:
+    """Line items per order priority and order year, for orders in ``[start, end)``.
+
+    The yearly split of :func:`lineitems_by_priority`: summed over the years
+    of one priority it gives that report's count.  Line items are counted per
+    ``l_orderkey`` before the join, as there.
+    """
+    lines = wh["lineitem"].groupBy("l_orderkey").agg(F.count("*").alias("lines"))
+    orders = wh["orders"].where(in_date_range("o_orderdate", start, end)).select(
+        "o_orderkey",
+        char_value("o_orderpriority").alias("o_orderpriority"),
+        F.year("o_orderdate").alias("order_year"),
+    )
+    pairs = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    return (
+        pairs.groupBy("o_orderpriority", "order_year")
+        .agg(F.sum("lines").cast("long").alias("num_items"))
+        .orderBy(F.col("o_orderpriority").asc_nulls_last(), F.col("order_year").asc_nulls_last())
+    )
+
+
+LINEITEMS_BY_PRIORITY_AND_YEAR_SQL = """
+SELECT rtrim(o.o_orderpriority) AS o_orderpriority,
+       CAST(year(o.o_orderdate) AS INTEGER) AS order_year, count(*) AS num_items
+FROM order_lines l JOIN purchase_orders o ON l.l_orderkey = o.o_orderkey
+WHERE o.o_orderdate >= DATE '1997-04-01' AND o.o_orderdate < DATE '2003-04-01'
+GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST
+"""
