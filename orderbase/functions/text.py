@@ -20,8 +20,16 @@ def char_value(col: str | Column) -> Column:
 
 
 def char_equals(col: str | Column, literal: str) -> Column:
-    """``CHAR`` comparison with a literal, blind to trailing blanks on both sides."""
-    return char_value(col) == F.lit(literal.rstrip(" "))
+    """``CHAR`` comparison with a literal, blind to trailing blanks on both sides.
+
+    A value equal to the literal after trimming starts with the literal, so
+    the prefix test changes no result; unlike the trimmed comparison it is a
+    filter Parquet accepts, which lets the scan skip row groups by their
+    min/max statistics.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    value = literal.rstrip(" ")
+    return c.startswith(value) & (char_value(c) == F.lit(value))
 
 
 def char_differs(col: str | Column, literal: str) -> Column:
