@@ -23,6 +23,8 @@ so the same pass feeds both the typed rows and the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,43 @@ _KIND_WORDS = {
 }
 
 
+def _faults(
+    table: TableSpec,
+    line: Column,
+    ends: Column,
+    n_fields: Column,
+    raw: Callable[[int], Column],
+    value: Callable[[int], Column],
+) -> list[Column]:
+    """One expression per rule, each the fault's name when the line breaks it.
+
+    ``raw(i)`` is the ``i``-th field as text (NULL when empty or absent) and
+    ``value(i)`` its parsed value; the first non-NULL entry is the reason.
+    """
+    n = len(table.columns)
+    faults: list[Column] = [
+        F.when(line == "", F.lit("empty line")),
+        F.when(~ends, F.lit("no trailing delimiter")),
+        F.when(
+            n_fields != n,
+            F.concat(F.lit(f"expected {n} fields, found "), n_fields.cast("string")),
+        ),
+    ]
+    for i, c in enumerate(table.columns):
+        if c.required:
+            faults.append(F.when(raw(i).isNull(), F.lit(f"empty {c.name}")))
+        if c.is_text:
+            faults.append(
+                F.when(F.length(value(i)) > c.width, F.lit(f"{c.name} longer than {c.width}"))
+            )
+        else:
+            word = _KIND_WORDS[c.kind]
+            faults.append(
+                F.when(raw(i).isNotNull() & value(i).isNull(), F.lit(f"bad {word} {c.name}"))
+            )
+    return faults
+
+
 def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
     """Parse one table's lines: ``file_name, line_number, line, reason`` and
     one typed column per table column (NULL where the line is invalid)."""
@@ -96,28 +135,14 @@ def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
         ],
     )
 
-    faults: list[Column] = [
-        F.when(line == "", F.lit("empty line")),
-        F.when(~F.col("_ends"), F.lit("no trailing delimiter")),
-        F.when(
-            F.col("_n") != n,
-            F.concat(F.lit(f"expected {n} fields, found "), F.col("_n").cast("string")),
-        ),
-    ]
-    for i, c in enumerate(table.columns):
-        raw = F.col(f"_raw{i}")
-        value = F.col(c.name)
-        if c.required:
-            faults.append(F.when(raw.isNull(), F.lit(f"empty {c.name}")))
-        if c.is_text:
-            faults.append(
-                F.when(F.length(value) > c.width, F.lit(f"{c.name} longer than {c.width}"))
-            )
-        else:
-            word = _KIND_WORDS[c.kind]
-            faults.append(
-                F.when(raw.isNotNull() & value.isNull(), F.lit(f"bad {word} {c.name}"))
-            )
+    faults = _faults(
+        table,
+        line,
+        F.col("_ends"),
+        F.col("_n"),
+        lambda i: F.col(f"_raw{i}"),
+        lambda i: F.col(table.columns[i].name),
+    )
 
     checked = parsed.select(
         *LINE_COLUMNS,
@@ -156,30 +181,72 @@ def scan_table_file(lines: DataFrame, table: TableSpec | str) -> DataFrame:
     return valid_rows(validate_lines(table_files(lines, table.name), table), table)
 
 
+def classify_lines(lines: DataFrame, tables=LOAD_ORDER) -> DataFrame:
+    """Every line of the tables' files with its table and fault, in one pass.
+
+    ``file_name, line_number, line, table_name, reason`` (``reason`` NULL
+    for a valid line).  The delivery is read once, whatever the number of
+    tables: each line is split once, its table is named by its file's
+    prefix, and only that table's rules are evaluated for it.  Lines of
+    other files are left out.
+    """
+    width = max(len(t.columns) for t in tables)
+    table_name = F.coalesce(
+        *[F.when(F.col("file_name").startswith(f"{t.name}.tbl"), F.lit(t.name)) for t in tables]
+    )
+    line = F.col("line")
+    body = F.left(line, F.length(line) - F.lit(1))
+    fields = F.split(body, r"\|", -1)
+    staged = (
+        lines.select(*LINE_COLUMNS, table_name.alias("table_name"))
+        .where(F.col("table_name").isNotNull())
+        .select(
+            *LINE_COLUMNS,
+            "table_name",
+            line.endswith(DELIMITER).alias("_ends"),
+            fields.alias("_fields"),
+        )
+        .select(
+            *LINE_COLUMNS,
+            "table_name",
+            "_ends",
+            F.size("_fields").alias("_n"),
+            *[
+                F.nullif(F.get(F.col("_fields"), i), F.lit("")).alias(f"_raw{i}")
+                for i in range(width)
+            ],
+        )
+    )
+
+    reason = None
+    for t in tables:
+        faults = _faults(
+            t,
+            line,
+            F.col("_ends"),
+            F.col("_n"),
+            lambda i: F.col(f"_raw{i}"),
+            lambda i, t=t: _field_value(t.columns[i].kind, F.col(f"_raw{i}")),
+        )
+        test = F.col("table_name") == t.name
+        branch = F.coalesce(*faults)
+        reason = F.when(test, branch) if reason is None else reason.when(test, branch)
+
+    classified = staged.select(*LINE_COLUMNS, "table_name", reason.alias("reason"))
+    # As in validate_lines: a filter on ``reason`` must not re-expand it.
+    return classified.select(F.inline(F.array(F.struct(*classified.columns))))
+
+
 def all_rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every invalid line of the eight tables' files."""
-    parts = [
-        rejected_lines(validate_lines(table_files(lines, t.name), t), t)
-        for t in LOAD_ORDER
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every invalid line of the eight tables' files, from one pass."""
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select(
+        "table_name", "file_name", "line_number", "line", "reason"
+    )
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
-    """Lines, valid lines and invalid lines per delivered file."""
-    parts = [
-        validate_lines(table_files(lines, t.name), t).select(
-            "file_name", F.lit(t.name).alias("table_name"), "reason"
-        )
-        for t in LOAD_ORDER
-    ]
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    return tagged.groupBy("file_name", "table_name").agg(
+    """Lines, valid lines and invalid lines per delivered file, from one pass."""
+    return classify_lines(lines).groupBy("file_name", "table_name").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"),

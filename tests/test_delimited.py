@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data
+from helpers import assert_same_rows
 from line_rules import line_is_valid, table_of
 from orderbase import jobs
 from orderbase.functions.parse import parse_date, parse_decimal, parse_integer
-from orderbase.schema import spec
+from orderbase.schema import LOAD_ORDER, spec
 from orderbase.sources import delimited
 
 
@@ -118,3 +119,13 @@ def test_order_fields_keep_every_orders_line(spark):
             assert r.order_date.isoformat() == r.raw
     numbers = jobs.parse_numeric(spark, folder).collect()
     assert all(r.order_key is None or str(r.order_key) == r.raw_key for r in numbers)
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "odd"])
+def test_one_pass_rejects_equal_the_per_table_rejects(spark, copy):
+    lines = jobs.read_lines(spark, data(copy))
+    per_table = []
+    for t in LOAD_ORDER:
+        validated = delimited.validate_lines(delimited.table_files(lines, t.name), t)
+        per_table.extend(delimited.rejected_lines(validated, t).collect())
+    assert_same_rows(delimited.all_rejected_lines(lines).collect(), per_table)

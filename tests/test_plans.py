@@ -103,3 +103,9 @@ def test_each_delivered_line_is_split_once(spark, folder, capsys, table):
         delimited.rejected_lines(validated, spec(table)),
     ):
         assert optimized_text(df, capsys).count("split(") == 1
+
+
+def test_file_summary_reads_the_delivery_once(spark, folder, capsys):
+    text = optimized_text(jobs.scan_delimited(spark, folder), capsys)
+    assert text.count("Relation") == 1
+    assert text.count("split(") == 1
