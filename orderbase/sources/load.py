@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from orderbase.schema import LOAD_ORDER, TableSpec, spec
 from orderbase.sources.delimited import (
     LINE_COLUMNS,
+    classify_lines,
     rejected_lines,
     table_files,
     validate_lines,
@@ -187,30 +188,38 @@ COPY_RESULT_SCHEMA = T.StructType(
 )
 
 
-def invalid_line_count(lines: DataFrame, table: TableSpec) -> int:
-    """Invalid lines of one table's files (a distributed count)."""
-    validated = validate_lines(table_files(lines, table.name), table)
-    return validated.where(F.col("reason").isNotNull()).count()
+def invalid_line_counts(lines: DataFrame, tables=LOAD_ORDER) -> dict[str, int]:
+    """Invalid lines per table, all tables counted in one pass.
+
+    The aggregate has one row per table, so only those few counts reach the
+    driver.
+    """
+    counts = (
+        classify_lines(lines, tables)
+        .groupBy("table_name")
+        .agg(F.count_if(F.col("reason").isNotNull()).alias("invalid"))
+        .collect()
+    )
+    return {r.table_name: r.invalid for r in counts}
 
 
 def copy_table(
-    spark: SparkSession, lines: DataFrame, database: str, table: TableSpec | str
+    spark: SparkSession, lines: DataFrame, database: str, table: TableSpec, invalid: int
 ) -> tuple[str, bool, int]:
-    """Load one table only when all of its lines are valid.
+    """Load one table only when none of its lines is invalid.
 
-    The lines are validated in full before anything is written; a table with
-    an invalid line is left as it was (empty after a fresh create), never
-    partly loaded.  Invalid lines go to the quarantine either way.
+    ``invalid`` is the table's count of invalid lines, taken over all of its
+    lines before anything is written; a table with an invalid line is left
+    as it was (empty after a fresh create), never partly loaded, and its
+    invalid lines go to the quarantine.
     """
-    table = spec(table) if isinstance(table, str) else table
     validated = validate_lines(table_files(lines, table.name), table)
-    bad = validated.where(F.col("reason").isNotNull()).count()
-    if bad == 0:
+    if invalid == 0:
         append_rows(valid_rows(validated, table), database, table)
     else:
         quarantine(validated, database, table)
     count = spark.table(qualified(database, table.name)).count()
-    return table.name, bad == 0, count
+    return table.name, invalid == 0, count
 
 
 def copy_all_or_nothing(
@@ -227,5 +236,6 @@ def copy_all_or_nothing(
     check_lines(lines)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
-    results = [copy_table(spark, lines, database, t) for t in tables]
+    invalid = invalid_line_counts(lines, tables)
+    results = [copy_table(spark, lines, database, t, invalid.get(t.name, 0)) for t in tables]
     return spark.createDataFrame(results, COPY_RESULT_SCHEMA)
