@@ -261,6 +261,14 @@ def load_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(load.qualified(database, ORDERS.name))
 
 
+def delivery_key_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered rows whose primary key the stored warehouse already holds."""
+    lines = read_lines(spark, base)
+    delivered = {t.name: delimited.scan_table_file(lines, t) for t in LOAD_ORDER}
+    wh = read_warehouse(spark, base, list(delivered))
+    return audit.delivery_key_overlap(delivered, wh)
+
+
 def audit_delivery(spark: SparkSession, base: str) -> DataFrame:
     database, location = _fresh_database(spark, "audit")
     return refresh.audit_delivery(spark, read_lines(spark, base), database, location)

@@ -249,3 +249,50 @@ def audit_tables(wh: Warehouse) -> DataFrame:
             )
         )
     return _union(rows)
+
+
+# --------------------------------------------------------------------------
+# Delivered keys already in the warehouse
+# --------------------------------------------------------------------------
+
+
+def key_overlap(delivered: DataFrame, stored: DataFrame, table: TableSpec, name: str) -> DataFrame:
+    """``table_name, delivered_rows, overlapping_rows, overlapping_keys`` for
+    one table: how many delivered rows (and distinct keys) carry a primary
+    key the stored table already holds.
+
+    Both sides are reduced to distinct keys before they meet: delivered rows
+    are counted per key (a hot key becomes one row per task before the
+    shuffle) and stored keys are de-duplicated, so the join compares keys,
+    not rows, and one aggregate gives all three counts.
+    """
+    key = list(table.primary_key)
+    per_key = delivered.groupBy(*key).agg(F.count("*").alias("_rows"))
+    held = (
+        stored.select(*key)
+        .where(_all_present(tuple(key)))
+        .distinct()
+        .select(*key, F.lit(True).alias("_held"))
+    )
+    joined = per_key.join(held, key, "left")
+    is_held = F.coalesce(F.col("_held"), F.lit(False))
+    return joined.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("delivered_rows"),
+        F.coalesce(F.sum(F.when(is_held, F.col("_rows"))), F.lit(0)).cast("long").alias(
+            "overlapping_rows"
+        ),
+        F.count_if(is_held).alias("overlapping_keys"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
+def delivery_key_overlap(delivered: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Per table of the delivery, the valid delivered rows whose primary key
+    is already stored: a delivery loaded twice, or keys reused across
+    deliveries, shows here before an append repeats them."""
+    return _union(
+        [
+            key_overlap(rows, wh[t], spec(t), t)
+            for t, rows in delivered.items()
+            if t in wh
+        ]
+    )
