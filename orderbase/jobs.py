@@ -247,18 +247,20 @@ def copy_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, base: str) -> DataFrame:
-    """The stored orders table plus the delivered orders lines, appended.
+    """The stored orders with the delivered orders lines appended.
 
-    The stored orders are first copied into a fresh catalog table (the
-    warehouse the delivery is appended to), then the delivery is loaded.
+    The stored orders stay where they are, read-only; the delivery is
+    loaded into its own typed table (invalid lines to its quarantine), and
+    the orders table afterwards is the stored rows followed by the loaded
+    ones.  Only the delivery is written, so the job's cost grows with the
+    delivery, not with the warehouse.
     """
     database, location = _fresh_database(spark, "orders_append")
     load.create_database(spark, database, location)
     load.create_tables(spark, database, (ORDERS,))
-    stored = read_warehouse(spark, base, ["orders"])["orders"]
-    load.append_rows(stored, database, ORDERS)
     load.load_table(spark, read_lines(spark, base), database, ORDERS)
-    return spark.table(load.qualified(database, ORDERS.name))
+    stored = read_warehouse(spark, base, ["orders"])["orders"].select(*ORDERS.column_names)
+    return stored.unionByName(spark.table(load.qualified(database, ORDERS.name)))
 
 
 def delivery_key_overlap(spark: SparkSession, base: str) -> DataFrame:
