@@ -27,8 +27,13 @@ from pyspark.sql import functions as F
 
 from orderbase.functions.text import char_value
 from orderbase.schema import Reference, TableSpec, spec
+from orderbase.session import shared_dir
 from orderbase.warehouse import Warehouse
 
+# Largest orphan-key set (in distinct keys) broadcast to the scan of a child
+# table; a key row is a few 64-bit integers, so this stays within tens of MB.
+BROADCAST_MAX_KEYS = 1_000_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -186,12 +191,28 @@ def check_foreign_key(wh: Warehouse) -> DataFrame:
     return _union(rows)
 
 
+def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
+    """``keys`` written to the shared folder, marked for broadcast only when
+    it holds at most ``max_rows`` rows.
+
+    The size is checked on the written rows (a count that stops after
+    ``max_rows + 1``), not estimated; a larger set is left to a shuffle join.
+    Writing the keys also means they are computed once, for the check and
+    the join alike.
+    """
+    shared_dir(keys.sparkSession)
+    fixed = keys.checkpoint(eager=True)
+    small = fixed.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(fixed) if small else fixed
+
+
 def orphan_row_count(wh: Warehouse, table: str) -> DataFrame:
     """Rows of ``table`` orphaned in at least one reference, each counted once.
 
-    Every row is tagged against each reference's orphan keys (a small set
-    for sound data, which adaptive execution then broadcasts); a row that is
-    orphaned twice still counts once.
+    Every row is tagged against each reference's orphan keys; a row that is
+    orphaned twice still counts once.  Orphan keys are few for sound data,
+    so each set is broadcast once its size is checked: the child table is
+    then read once, with no shuffle, however many references it has.
     """
     refs = [r for r in spec(table).references if r.parent in wh]
     child = wh[table]
@@ -205,7 +226,7 @@ def orphan_row_count(wh: Warehouse, table: str) -> DataFrame:
         keys = orphan_keys(child, wh[ref.parent], ref).select(
             *ref.columns, F.lit(True).alias(flag)
         )
-        tagged = tagged.join(keys, list(ref.columns), "left")
+        tagged = tagged.join(bounded_broadcast(keys), list(ref.columns), "left")
         flags.append(F.coalesce(F.col(flag), F.lit(False)))
     return tagged.agg(F.count_if(reduce(lambda a, b: a | b, flags)).alias("orphan_rows"))
 

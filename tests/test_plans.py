@@ -109,3 +109,31 @@ def test_file_summary_reads_the_delivery_once(spark, folder, capsys):
     text = optimized_text(jobs.scan_delimited(spark, folder), capsys)
     assert text.count("Relation") == 1
     assert text.count("split(") == 1
+
+
+def test_orphan_count_reads_line_items_without_a_shuffle(spark, folder, capsys):
+    from orderbase.operators.audit import orphan_row_count
+    from orderbase.warehouse import read_warehouse
+
+    wh = read_warehouse(spark, folder, ["lineitem", "orders", "part", "supplier", "partsupp"])
+    text = plan_text(orphan_row_count(wh, "lineitem"), capsys)
+    tree = text.split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") == 4
+    assert not re.search(r"Exchange hashpartitioning\(l_", text)
+
+
+def test_large_key_sets_are_not_broadcast(spark, capsys):
+    from orderbase.operators.audit import bounded_broadcast
+
+    keys = spark.range(100).withColumnRenamed("id", "k")
+    probe = spark.range(1000).withColumnRenamed("id", "k")
+    # Only the hint may cause a broadcast here, not the planner's own estimate.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_text(probe.join(bounded_broadcast(keys, max_rows=100), "k"), capsys)
+        large = plan_text(probe.join(bounded_broadcast(keys, max_rows=99), "k"), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
