@@ -282,16 +282,17 @@ def key_overlap(delivered: DataFrame, stored: DataFrame, table: TableSpec, name:
     one table: how many delivered rows (and distinct keys) carry a primary
     key the stored table already holds.
 
-    Both sides are reduced to distinct keys before they meet: delivered rows
-    are counted per key (a hot key becomes one row per task before the
-    shuffle) and stored keys are de-duplicated, so the join compares keys,
-    not rows, and one aggregate gives all three counts.
+    The delivery is the small side: its rows are counted per key (a hot key
+    becomes one row per task before the shuffle), written, and broadcast
+    when its size allows (:func:`bounded_broadcast`).  The stored table is
+    then only filtered by a semi join against those keys -- no shuffle of
+    the warehouse -- and just the matching keys are de-duplicated.
     """
     key = list(table.primary_key)
-    per_key = delivered.groupBy(*key).agg(F.count("*").alias("_rows"))
+    per_key = bounded_broadcast(delivered.groupBy(*key).agg(F.count("*").alias("_rows")))
     held = (
         stored.select(*key)
-        .where(_all_present(tuple(key)))
+        .join(per_key.select(*key), key, "left_semi")
         .distinct()
         .select(*key, F.lit(True).alias("_held"))
     )

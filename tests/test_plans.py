@@ -137,3 +137,15 @@ def test_large_key_sets_are_not_broadcast(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
+
+
+def test_key_overlap_does_not_shuffle_the_stored_line_items(spark, folder, capsys):
+    from orderbase.operators.audit import key_overlap
+    from orderbase.warehouse import read_warehouse
+
+    lines = jobs.read_lines(spark, folder)
+    delivered = delimited.scan_table_file(lines, "lineitem")
+    stored = read_warehouse(spark, folder, ["lineitem"])["lineitem"]
+    text = plan_text(key_overlap(delivered, stored, spec("lineitem"), "lineitem"), capsys)
+    tree = text.split("\n\n")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree
