@@ -119,7 +119,7 @@ def test_orphan_count_reads_line_items_without_a_shuffle(spark, folder, capsys):
     text = plan_text(orphan_row_count(wh, "lineitem"), capsys)
     tree = text.split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") == 4
-    assert not re.search(r"Exchange hashpartitioning\(l_", text)
+    assert not re.search(r"hashpartitioning\(l_", text)
 
 
 def test_large_key_sets_are_not_broadcast(spark, capsys):
