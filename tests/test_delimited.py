@@ -129,3 +129,41 @@ def test_one_pass_rejects_equal_the_per_table_rejects(spark, copy):
         validated = delimited.validate_lines(delimited.table_files(lines, t.name), t)
         per_table.extend(delimited.rejected_lines(validated, t).collect())
     assert_same_rows(delimited.all_rejected_lines(lines).collect(), per_table)
+
+
+def test_order_field_parsing_matches_sql_on_odd_lines(spark):
+    import duckdb
+    import pandas as pd
+
+    from orderbase.sql import sql_file
+
+    # Made-up orders lines with malformed, blank-padded, overflowing and
+    # impossible values, plus lines too short to hold the parsed fields.
+    lines = [
+        "1|36901|O|173665.47|1996-01-02|5-LOW|Clerk#000000951|0|note|",
+        "-7|1|F|-0.5|2024-02-29|1-URGENT|c|0|x|",
+        " 2|1|F| 10.00|2024-02-30|1-URGENT|c|0|x|",
+        "3 |1|F|+10|1900-1-01|1-URGENT|c|0|x|",
+        "9223372036854775807|1|F|9999999999999999.99|2023-12-31|x|c|0|x|",
+        "9223372036854775808|1|F|99999999999999999|2023-13-01|x|c|0|x|",
+        "|1|F||||c|0|x|",
+        "12\r|1|F|1.5\r|2024-01-01\r|x|c|0|x|",
+        "4|1|F|1.234|2024-01-01",
+        "5|1|F",
+        "6|1|F|7",
+        "",
+    ]
+    rows = [("orders.tbl.1", i + 1, line) for i, line in enumerate(lines)]
+    rows.append(("customer.tbl.1", 1, "1|Customer#1|addr|1|phone|1.00|BUILDING|c|"))
+    frame = spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
+    con = duckdb.connect()
+    con.register(
+        "tbl_lines", pd.DataFrame(rows, columns=["file_name", "line_number", "line"])
+    )
+    for fields, sql in (
+        (delimited.order_date_fields, "parse_order_date"),
+        (delimited.order_number_fields, "parse_order_numbers"),
+    ):
+        expected = con.sql(sql_file("sources", sql)).fetchall()
+        assert expected
+        assert_same_rows(fields(frame).collect(), expected)
