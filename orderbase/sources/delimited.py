@@ -255,11 +255,19 @@ def file_summary(lines: DataFrame) -> DataFrame:
 
 def _orders_fields(lines: DataFrame, at_least: int) -> DataFrame:
     """Orders-file lines with at least ``at_least`` ``|``-separated fields
-    (the trailing ``|`` counts as opening an empty last field)."""
-    fields = F.split(F.col("line"), r"\|", -1)
-    return table_files(lines, "orders").select(
-        "file_name", "line_number", fields.alias("_fields")
-    ).where(F.size("_fields") >= at_least)
+    (the trailing ``|`` counts as opening an empty last field).
+
+    The field count is taken from the number of ``|`` characters, not from
+    the split: a filter on the split array would be pushed below the
+    projection with the split copied into it, splitting every line twice.
+    """
+    line = F.col("line")
+    separators = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
+    return (
+        table_files(lines, "orders")
+        .where(separators >= at_least - 1)
+        .select("file_name", "line_number", F.split(line, r"\|", -1).alias("_fields"))
+    )
 
 
 def order_date_fields(lines: DataFrame) -> DataFrame:

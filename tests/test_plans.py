@@ -105,6 +105,13 @@ def test_each_delivered_line_is_split_once(spark, folder, capsys, table):
         assert optimized_text(df, capsys).count("split(") == 1
 
 
+@pytest.mark.parametrize("job", [jobs.parse_date, jobs.parse_numeric])
+def test_order_field_parsing_splits_each_line_once(spark, folder, capsys, job):
+    assert optimized_text(job(spark, folder), capsys).count("split(") == 1
+    pushed = plan_text(job(spark, folder), capsys)
+    assert "StringStartsWith(file_name,orders.tbl)" in pushed
+
+
 def test_file_summary_reads_the_delivery_once(spark, folder, capsys):
     text = optimized_text(jobs.scan_delimited(spark, folder), capsys)
     assert text.count("Relation") == 1
