@@ -50,11 +50,9 @@ def parse_decimal(raw: str | Column, data_type: T.DecimalType = DECIMAL_TYPE) ->
 def parse_date(raw: str | Column) -> Column:
     """Date named by ``raw`` in ``YYYY-MM-DD``; impossible days give NULL.
 
-    The parsed date is printed back and compared with the input, so no
-    lenient resolution (day 31 of a 30-day month, say) can slip through.
+    Spark's date parser resolves fields strictly (day 31 of a 30-day month
+    or 29 February of a common year gives NULL under ``try_to_date``), so
+    once the pattern has fixed the spelling, one parse per value decides.
     """
     c = _as_col(raw)
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
-    return F.when(
-        c.rlike(DATE_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == c), parsed
-    )
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))

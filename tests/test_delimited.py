@@ -41,7 +41,8 @@ def test_parsers_are_strict(spark):
         "9223372036854775808", "2147483647", "2147483648", "1.5", "-0.25",
         "1.", ".5", "1.234", "2024-02-29", "2023-02-29", "2024-13-01",
         "2024-1-05", "1900-01-01", "2024-04-31", "abc", "42\r", "42\n",
-        "1.5\r", "2024-02-29\n",
+        "1.5\r", "2024-02-29\n", "1900-02-29", "2000-02-29", "2024-00-10",
+        "2024-01-00", "2024-06-31",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "raw string")
     got = {
@@ -69,7 +70,11 @@ def test_parsers_are_strict(spark):
         assert got[bad][2] is None, bad
     assert got["2024-02-29"][3] == datetime.date(2024, 2, 29)
     assert got["1900-01-01"][3] == datetime.date(1900, 1, 1)
-    for bad in ("2023-02-29", "2024-13-01", "2024-1-05", "2024-04-31"):
+    assert got["2000-02-29"][3] == datetime.date(2000, 2, 29)
+    for bad in (
+        "2023-02-29", "2024-13-01", "2024-1-05", "2024-04-31", "1900-02-29",
+        "2024-00-10", "2024-01-00", "2024-06-31",
+    ):
         assert got[bad][3] is None, bad
 
 
