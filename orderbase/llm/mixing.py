@@ -24,7 +24,7 @@ WEIGHTS, MOST = (5, 2, 1), 3
 #: Newton stops at this relative distance from the target.
 TOLERANCE, STEPS = 1e-4, 40
 #: Thresholds tried at once per pass when rates are rounded, passes, and single-document corrections.
-GRID, PASSES, CORRECTIONS = 24, 3, 4
+GRID, PASSES, CORRECTIONS = 12, 3, 4
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderbase.llm.staging import stage
 
 #: Fourier features, ridge penalty, kernel width in standard deviations, isotonic bins.
-FEATURES, PENALTY, WIDTH, BINS = 256, 1.0, 4.0, 400
+FEATURES, PENALTY, WIDTH, BINS = 256, 0.1, 8.0, 400
 FOLDS = 2
 _STATISTICS = 20
 
