@@ -35,6 +35,15 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("u", F.col("m").alias("v"))).where("u > v").distinct()
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every vertex with a smaller neighbour has just one, which has none itself."""
+    ends = links.select("u", F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        links.select("v", F.lit(0), F.lit(1))
+    )
+    below = F.sum("below")
+    return not ends.groupBy("u").agg(below.alias("n"), F.max("above").alias("above")).where("n + above > 1 and n > 0").take(1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked vertex with the smallest id it can reach.
 
@@ -49,10 +58,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    mark = None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
-        if state == mark or state[0] == 0:
-            return current.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        mark = state
+    while not _is_settled(current):
         current = stage(_small_star(_large_star(current)), "links")
+    return current.select(F.col("u").alias("id"), F.col("v").alias("component"))
