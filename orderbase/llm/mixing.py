@@ -137,46 +137,43 @@ def plan_mix(
         F.array().cast("array<struct<doc_id:bigint,change:bigint>>").alias("changes"),
     )
     plan = stage(plan, "plan")
+    kept = ("source_size", "target", "tilt")
     # The total taken rises with the shift, document by document: narrow it down to the step below the target.
     for _ in range(PASSES):
         width = (F.col("high") - F.col("low")) / GRID
-        tries = [F.col("low") + width * k for k in range(GRID + 1)]
-        taken = [
-            F.sum(F.col("size") * _copies(F.col("rate"), F.col("draw"), t, most)).alias(f"t{k}")
-            for k, t in enumerate(tries)
-        ]
+        taken = F.array(*[
+            F.sum(F.col("size") * _copies(F.col("rate"), F.col("draw"), F.col("low") + width * k, most))
+            for k in range(GRID)
+        ])
         sums = _planned(sized, plan, most).groupBy("source").agg(
-            *[F.first(c).alias(c) for c in ("source_size", "target", "tilt", "low", "high", "changes")], *taken
+            *[F.first(c).alias(c) for c in (*kept, "low", "high", "changes")], taken.alias("taken")
         )
-        below = sum(((F.col(f"t{k}") <= F.col("target")).cast("int") for k in range(1, GRID)), F.lit(0))
+        below = F.greatest(F.size(F.filter("taken", lambda t: t <= F.col("target"))) - 1, F.lit(0))
         plan = stage(
             sums.select(
-                "source", "source_size", "target", "tilt",
-                (F.col("low") + width * below).alias("low"), (F.col("low") + width * (below + 1)).alias("high"),
-                (F.col("low") + width * below).alias("shift"), "changes",
+                "source", *kept, (F.col("low") + width * below).alias("low"),
+                (F.col("low") + width * (below + 1)).alias("high"), (F.col("low") + width * below).alias("shift"),
+                "changes", (F.col("target") - F.get("taken", below)).alias("rest"),
             ),
             "plan",
         )
-    # What is left is at most about one document: add or drop a copy of the one that fits best.
-    taken = F.sum(F.col("size") * F.col("copies"))
+    # What is left is about one document at most: add or drop a copy of the one that fits best.
     for _ in range(CORRECTIONS):
-        now = _planned(sized, plan, most)
-        rest = stage(
-            now.groupBy("source").agg((F.first("target") - taken).alias("rest")), "rest"
-        )
-        rest = rest.withColumnRenamed("source", "of")
         change = F.signum("rest").cast("long")
-        after = F.abs(F.col("rest") - change * F.col("size"))
-        fits = (F.col("copies") + change).between(0, most) & (after < F.abs("rest"))
-        best = now.join(rest, F.col("source").eqNullSafe(F.col("of"))).where(fits).groupBy("of").agg(
-            F.min(F.struct(after.alias("after"), "doc_id", change.alias("change"))).alias("best")
+        after = F.col("rest") - change * F.col("size")
+        fits = (F.col("copies") + change).between(0, most) & (F.abs(after) < F.abs("rest"))
+        choice = F.struct(F.abs(after).alias("by"), F.struct("doc_id", change.alias("change")).alias("found"), after.alias("rest"))
+        best = _planned(sized, plan, most).groupBy("source").agg(
+            *[F.first(c).alias(c) for c in (*kept, "shift", "changes")], F.first("rest").alias("before"),
+            F.min(F.when(fits, choice)).alias("best"),
         )
-        best = best.select("of", F.struct("best.doc_id", "best.change").alias("found"))
         plan = stage(
-            plan.join(best, F.col("source").eqNullSafe(F.col("of")), "left").withColumn(
-                "changes",
-                F.when(F.col("found").isNull(), F.col("changes")).otherwise(F.concat("changes", F.array("found"))),
-            ).drop("of", "found"),
+            best.select(
+                "source", *kept, "shift",
+                F.when(F.col("best").isNull(), F.col("changes"))
+                .otherwise(F.concat("changes", F.array("best.found"))).alias("changes"),
+                F.coalesce("best.rest", "before").alias("rest"),
+            ),
             "plan",
         )
     return sized, plan
