@@ -193,5 +193,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "statistics",
     )
     known = labels.select(F.col("doc_id").cast("long"), "label").where("label is not null")
-    model = fit(stats.join(known, "doc_id"))
+    model = fit(stage(stats.join(known, "doc_id"), "labelled"))
     return stats.mapInArrow(_scores(model), "doc_id long, score double")
