@@ -6,7 +6,7 @@ The bulk load accepts exactly these spellings, with nothing trimmed first:
   and ``BIGINT`` columns and inside the 32-bit range for ``INTEGER``;
 * decimals: an optional ``-``, digits, and optionally ``.`` with one or two
   digits, inside ``decimal(18,2)`` (16 integer digits);
-* dates: ``YYYY-MM-DD`` naming a real calendar day.
+* dates: ``YYYY-MM-DD`` naming a real calendar day from year 1 on.
 
 Patterns end in ``\z`` (the very end of the text), not ``$``, which in Java
 regular expressions also matches before a final line break: ``'12\r'`` must
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 DECIMAL_TYPE = T.DecimalType(18, 2)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderbase.operators import audit, relational
 from orderbase.plans import refresh, reports
 from orderbase.schema import LOAD_ORDER, ORDERS
-from orderbase.session import new_database_name, new_run_dir
+from orderbase.session import new_database_name, new_run_dir, path_status
 from orderbase.sources import delimited, load
 from orderbase.streaming import delivery
 from orderbase.warehouse import parquet_path, read_warehouse
@@ -63,6 +63,15 @@ def lineitems_by_priority_and_year(spark: SparkSession, base: str) -> DataFrame:
     return reports.lineitems_by_priority_and_year(_wh(spark, base, ["orders", "lineitem"]))
 
 
+def profit_by_nation_and_year(spark: SparkSession, base: str) -> DataFrame:
+    tables = ["lineitem", "orders", "partsupp", "supplier", "nation"]
+    return reports.profit_by_nation_and_year(_wh(spark, base, tables))
+
+
+def cheapest_supplier_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return reports.cheapest_supplier_by_region(_wh(spark, base, ["partsupp", "supplier", "nation", "region"]))
+
+
 # Relational operators ------------------------------------------------------
 
 
@@ -284,12 +293,15 @@ def refresh_and_report(spark: SparkSession, base: str) -> DataFrame:
 def _streamed(spark: SparkSession, base: str) -> str:
     """Stream the delivery's line files into fresh tables; their folder."""
     run = new_run_dir(spark, "delivery_stream")
+    lines = f"{base}/{LINES_TABLE}.parquet"
+    # A stream reads folders: the table's own if it is one, else the folder that holds its single file.
+    alone = path_status(spark, lines) == "file"
     query = delivery.start_delivery_stream(
         spark,
-        base,
+        base if alone else lines,
         f"{run}/tables",
         f"{run}/checkpoint",
-        file_glob=f"{LINES_TABLE}.parquet",
+        file_glob=f"{LINES_TABLE}.parquet" if alone else None,
     )
     query.awaitTermination()
     return f"{run}/tables"

@@ -195,15 +195,14 @@ def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> Da
     """``keys`` written to the shared folder, marked for broadcast only when
     it holds at most ``max_rows`` rows.
 
-    The size is checked on the written rows (a count that stops after
-    ``max_rows + 1``), not estimated; a larger set is left to a shuffle join.
+    The written rows are counted, not estimated; a larger set is left to a
+    shuffle join.
     Writing the keys also means they are computed once, for the check and
     the join alike.
     """
     shared_dir(keys.sparkSession)
     fixed = keys.checkpoint(eager=True)
-    small = fixed.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(fixed) if small else fixed
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
 
 def orphan_row_count(wh: Warehouse, table: str) -> DataFrame:

@@ -29,6 +29,7 @@ from orderbase.sources.load import (
     load_report,
     qualified,
     refresh_tables,
+    store_table,
 )
 from orderbase.warehouse import catalog_warehouse
 
@@ -83,6 +84,9 @@ def combined_reports(wh) -> DataFrame:
     )
 
 
+LOAD_REPORT_TABLE = "load_report"
+
+
 @dataclass
 class Refresh:
     """What a refresh leaves behind: its database, load report and reports."""
@@ -98,10 +102,11 @@ def refresh_and_report(
 ) -> Refresh:
     """Reload the eight tables from ``lines`` into ``database``, then report."""
     results = refresh_tables(spark, lines, database, location)
+    store_table(load_report(spark, results), database, LOAD_REPORT_TABLE)
     wh = catalog_warehouse(spark, database)
     return Refresh(
         database,
-        load_report(spark, results),
+        spark.table(qualified(database, LOAD_REPORT_TABLE)),
         spark.table(qualified(database, QUARANTINE_TABLE)),
         combined_reports(wh),
     )
@@ -122,7 +127,5 @@ def audit_delivery(
     refresh_tables(spark, lines, database, location)
     wh = catalog_warehouse(spark, database)
     summary = audit_tables(wh).select("table_name", "row_count", "repeated_keys", "orphan_rows")
-    target = qualified(database, AUDIT_SUMMARY_TABLE)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    summary.write.saveAsTable(f"{database}.{AUDIT_SUMMARY_TABLE}", format="parquet")
-    return spark.table(target)
+    store_table(summary, database, AUDIT_SUMMARY_TABLE)
+    return spark.table(qualified(database, AUDIT_SUMMARY_TABLE))

@@ -190,6 +190,73 @@ SELECT r_name, position, o_orderkey, o_totalprice, o_orderdate FROM (
 """
 
 
+def profit_by_nation_and_year(wh: Warehouse) -> DataFrame:
+    """Profit on line items per supplier nation and order year.
+
+    Profit is the discounted price less the supply cost of the quantity sold.  Amounts
+    are summed per supplier and year before nations are joined, so a supplier with
+    very many line items is a few rows from then on.
+    """
+    amount = F.col("l_extendedprice") * (1 - F.col("l_discount")) - F.col("ps_supplycost") * F.col("l_quantity")
+    sold = (
+        wh["lineitem"]
+        .join(wh["orders"].select("o_orderkey", F.year("o_orderdate").alias("order_year")), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(wh["partsupp"], (F.col("l_partkey") == F.col("ps_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey")))
+        .groupBy("l_suppkey", "order_year")
+        .agg(F.sum(amount).alias("profit"))
+    )
+    nations = wh["supplier"].join(wh["nation"], F.col("s_nationkey") == F.col("n_nationkey")).select(
+        "s_suppkey", char_value("n_name").alias("n_name")
+    )
+    return (
+        sold.join(nations, F.col("l_suppkey") == F.col("s_suppkey"))
+        .groupBy("n_name", "order_year")
+        .agg(F.sum("profit").cast("decimal(38,4)").alias("profit"))
+    )
+
+
+PROFIT_BY_NATION_AND_YEAR_SQL = """
+SELECT rtrim(n.n_name) AS n_name, CAST(year(o.o_orderdate) AS INTEGER) AS order_year,
+       CAST(sum(l.l_extendedprice * (1 - l.l_discount) - ps.ps_supplycost * l.l_quantity) AS DECIMAL(38, 4)) AS profit
+FROM order_lines l
+JOIN purchase_orders o ON l.l_orderkey = o.o_orderkey
+JOIN suppliers s ON l.l_suppkey = s.s_suppkey
+JOIN nations n ON s.s_nationkey = n.n_nationkey
+JOIN partsupps ps ON l.l_partkey = ps.ps_partkey AND l.l_suppkey = ps.ps_suppkey
+GROUP BY 1, 2
+"""
+
+
+def cheapest_supplier_by_region(wh: Warehouse) -> DataFrame:
+    """The lowest offer for every part in every region; ties go to the smallest supplier key."""
+    places = (
+        wh["supplier"].join(wh["nation"], F.col("s_nationkey") == F.col("n_nationkey"))
+        .join(wh["region"], F.col("n_regionkey") == F.col("r_regionkey"))
+        .select("s_suppkey", char_value("r_name").alias("r_name")).distinct()
+    )
+    return (
+        wh["partsupp"].where("ps_supplycost IS NOT NULL")
+        .join(places, F.col("ps_suppkey") == F.col("s_suppkey"))
+        .groupBy("r_name", "ps_partkey")
+        .agg(F.min(F.struct("ps_supplycost", "ps_suppkey")).alias("best"))
+        .select("r_name", "ps_partkey", "best.ps_suppkey", "best.ps_supplycost")
+    )
+
+
+CHEAPEST_SUPPLIER_BY_REGION_SQL = """
+SELECT r_name, ps_partkey, ps_suppkey, ps_supplycost FROM (
+  SELECT rtrim(r.r_name) AS r_name, ps.ps_partkey, ps.ps_suppkey, ps.ps_supplycost,
+         row_number() OVER (PARTITION BY rtrim(r.r_name), ps.ps_partkey
+           ORDER BY ps.ps_supplycost, ps.ps_suppkey) AS place
+  FROM partsupps ps
+  JOIN suppliers s ON ps.ps_suppkey = s.s_suppkey
+  JOIN nations n ON s.s_nationkey = n.n_nationkey
+  JOIN regions r ON n.n_regionkey = r.r_regionkey
+  WHERE ps.ps_supplycost IS NOT NULL
+) WHERE place = 1
+"""
+
+
 def with_positions(report: DataFrame, order: list, k: int) -> DataFrame:
     """The first ``k`` rows of ``report`` in ``order``, numbered from 1.
 

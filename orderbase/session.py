@@ -50,6 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"folder"`` or ``"file"``, or None if nothing is there.  Other failures raise."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return None
+    return "folder" if store.getFileStatus(target).isDirectory() else "file"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

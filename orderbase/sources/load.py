@@ -6,7 +6,7 @@ parents first.  Every table's lines pass through the validator of
 table by position and invalid lines go to a quarantine table beside it, so
 no line is lost and none reaches a table half-parsed.
 
-Tables are managed Parquet tables of one database whose location lies below
+Tables are Parquet tables of one database whose location lies below
 the cluster's shared folder, so a lost executor never takes written rows
 with it.  The loads themselves are map-only jobs: a prefix filter on the
 file name (pushed to the Parquet scan), one projection, and an append -- no
@@ -57,11 +57,16 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def check_lines(lines: DataFrame) -> None:
-    """Fail before anything is dropped when the delivery lacks a line column."""
+def check_lines(lines: DataFrame, tables=LOAD_ORDER) -> None:
+    """Fail before anything is dropped when the delivery lacks a column or a table's files."""
     missing = [c for c in LINE_COLUMNS if c not in lines.columns]
     if missing:
         raise ValueError(f"delivery lines lack columns {missing}")
+    # One pass over the file names alone.
+    held = lines.agg(*[F.max(F.col("file_name").startswith(f"{t.name}.tbl")).alias(t.name) for t in tables]).first()
+    absent = [t.name for t in tables if not held[t.name]]
+    if absent:
+        raise ValueError(f"the delivery has no files for {absent}")
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -76,17 +81,18 @@ def drop_tables(spark: SparkSession, database: str, tables=LOAD_ORDER) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t.name)}")
 
 
+def store_table(rows: DataFrame, database: str, name: str) -> None:
+    """Write ``rows`` as a table in the database's own folder, over whatever an earlier run left there."""
+    folder = rows.sparkSession.catalog.getDatabase(database).locationUri.rstrip("/")
+    rows.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(f"{database}.{name}", format="parquet")
+
+
 def create_tables(spark: SparkSession, database: str, tables=LOAD_ORDER) -> None:
     """Recreate the tables empty, typed by their specs, plus the quarantine."""
     drop_tables(spark, database, tables)
     for t in tables:
-        spark.catalog.createTable(
-            f"{database}.{t.name}", source="parquet", schema=t.struct
-        )
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, QUARANTINE_TABLE)}")
-    spark.catalog.createTable(
-        f"{database}.{QUARANTINE_TABLE}", source="parquet", schema=QUARANTINE_SCHEMA
-    )
+        store_table(spark.createDataFrame([], t.struct), database, t.name)
+    store_table(spark.createDataFrame([], QUARANTINE_SCHEMA), database, QUARANTINE_TABLE)
 
 
 def append_rows(rows: DataFrame, database: str, table: TableSpec) -> None:
@@ -124,6 +130,17 @@ def load_table(
     return LoadResult(table.name, count, seconds)
 
 
+def check_required(spark: SparkSession, database: str, table: TableSpec) -> None:
+    """Raise if a loaded table lacks a required value."""
+    names = table.required_columns
+    missing = spark.table(qualified(database, table.name)).agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in names]
+    ).first()
+    for name in names:
+        if missing[name]:
+            raise ValueError(f"{table.name}.{name} is missing in {missing[name]} loaded rows")
+
+
 def load_all_tables(
     spark: SparkSession, lines: DataFrame, database: str, tables=LOAD_ORDER
 ) -> list[LoadResult]:
@@ -169,10 +186,13 @@ def refresh_tables(
     The input is checked before anything is dropped.  A refresh is not atomic
     across tables; running it again rebuilds every table from scratch.
     """
-    check_lines(lines)
+    check_lines(lines, tables)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
-    return load_all_tables(spark, lines, database, tables)
+    results = load_all_tables(spark, lines, database, tables)
+    for t in tables:
+        check_required(spark, database, t)
+    return results
 
 
 # --------------------------------------------------------------------------
@@ -233,7 +253,7 @@ def copy_all_or_nothing(
 
     Tables fail independently.  Returns ``table_name, loaded, row_count``.
     """
-    check_lines(lines)
+    check_lines(lines, tables)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
     invalid = invalid_line_counts(lines, tables)

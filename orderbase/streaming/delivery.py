@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderbase.schema import LOAD_ORDER, TableSpec
+from orderbase.session import path_status
 from orderbase.sources.delimited import rejected_lines, table_files, valid_rows, validate_lines
 from orderbase.sources.load import QUARANTINE_SCHEMA, QUARANTINE_TABLE
 
@@ -35,6 +36,9 @@ LINES_SCHEMA = T.StructType(
 
 BATCH_COLUMN = "batch"
 
+#: Files that one batch takes at most, so a large backlog arrives in steps.
+FILES_PER_BATCH = 1000
+
 
 def _batch_writer(target: str, tables: tuple[TableSpec, ...]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +63,7 @@ def start_delivery_stream(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     file_glob: str | None = None,
     available_now: bool = True,
     tables: tuple[TableSpec, ...] = LOAD_ORDER,
@@ -71,11 +75,9 @@ def start_delivery_stream(
     ``available_now`` processes what has arrived and stops; otherwise the
     query keeps running and picks up new files as they land.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
         reader.parquet(source)
         .writeStream.foreachBatch(_batch_writer(target, tables))
@@ -87,21 +89,18 @@ def start_delivery_stream(
 
 def read_streamed_table(spark: SparkSession, target: str, table: TableSpec) -> DataFrame:
     """All rows the stream has committed to one table (batch column dropped)."""
-    schema = T.StructType([*table.struct.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(schema).parquet(f"{target}/{table.name}")
-    except Exception:
+    if path_status(spark, f"{target}/{table.name}") is None:
         return spark.createDataFrame([], table.struct)
-    return df.select(*table.column_names)
+    schema = T.StructType([*table.struct.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(schema).parquet(f"{target}/{table.name}").select(*table.column_names)
 
 
 def read_streamed_errors(spark: SparkSession, target: str) -> DataFrame:
     """Every line the stream has quarantined."""
-    try:
-        df = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/{QUARANTINE_TABLE}")
-    except Exception:
+    if path_status(spark, f"{target}/{QUARANTINE_TABLE}") is None:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return df.select(*QUARANTINE_SCHEMA.fieldNames())
+    errors = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/{QUARANTINE_TABLE}")
+    return errors.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def streamed_row_counts(spark: SparkSession, target: str, tables=LOAD_ORDER) -> DataFrame:
