@@ -24,6 +24,7 @@ from orderbase.operators.audit import audit_tables
 from orderbase.operators.relational import latest_first
 from orderbase.plans import reports
 from orderbase.plans.numbering import number_rows
+from orderbase.sources.line_files import read_line_files
 from orderbase.sources.load import (
     QUARANTINE_TABLE,
     load_report,
@@ -112,6 +113,17 @@ def refresh_and_report(
     )
 
 
+def refresh_from_files(
+    spark: SparkSession, path: str, database: str, location: str | None = None
+) -> Refresh:
+    """Reload the eight tables from the ``.tbl`` text files at ``path``, then report.
+
+    The tables, the quarantine and the load report are in ``database``; another
+    call for the same database replaces them.
+    """
+    return refresh_and_report(spark, read_line_files(spark, path), database, location)
+
+
 AUDIT_SUMMARY_TABLE = "audit_summary"
 
 
