@@ -256,20 +256,18 @@ def copy_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, base: str) -> DataFrame:
-    """The stored orders with the delivered orders lines appended.
+    """The orders table after the delivered orders lines were appended to it.
 
-    The stored orders stay where they are, read-only; the delivery is
-    loaded into its own typed table (invalid lines to its quarantine), and
-    the orders table afterwards is the stored rows followed by the loaded
-    ones.  Only the delivery is written, so the job's cost grows with the
-    delivery, not with the warehouse.
+    The folder's tables are read-only, so the stored orders are first copied into a
+    table of a new database.  To append to a table that exists, call
+    ``load.load_table``, which writes only the delivery.
     """
     database, location = _fresh_database(spark, "orders_append")
     load.create_database(spark, database, location)
     load.create_tables(spark, database, (ORDERS,))
+    load.append_rows(read_warehouse(spark, base, ["orders"])["orders"], database, ORDERS)
     load.load_table(spark, read_lines(spark, base), database, ORDERS)
-    stored = read_warehouse(spark, base, ["orders"])["orders"].select(*ORDERS.column_names)
-    return stored.unionByName(spark.table(load.qualified(database, ORDERS.name)))
+    return spark.table(load.qualified(database, ORDERS.name))
 
 
 def delivery_key_overlap(spark: SparkSession, base: str) -> DataFrame:

@@ -64,6 +64,17 @@ def test_load_table_appends_to_stored_orders(spark):
     assert result.count() == stored + valid
 
 
+def test_a_load_appends_to_the_table_that_exists(spark):
+    folder = data("sf0.001")
+    database = "append_test"
+    valid, _ = _line_counts(spark, folder)["orders"]
+    load.create_database(spark, database)
+    load.create_tables(spark, database, (ORDERS,))
+    for times in (1, 2):
+        load.load_table(spark, jobs.read_lines(spark, folder), database, ORDERS)
+        assert spark.table(f"{database}.orders").count() == times * valid
+
+
 def test_refresh_twice_gives_same_tables(spark):
     folder = data("sf0.001")
     lines = jobs.read_lines(spark, folder)
@@ -93,7 +104,28 @@ def test_refresh_and_report_runs_the_reports_on_loaded_tables(spark):
         assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
 
 
-def test_audit_delivery_summarises_every_table(spark):
-    rows = jobs.audit_delivery(spark, data("sf0.001")).collect()
-    assert sorted(r.table_name for r in rows) == sorted(t.name for t in LOAD_ORDER)
-    assert all(r.row_count >= 0 for r in rows)
+def _expected_audit(spark, folder):
+    """Per table: rows, key values held by several rows, and rows whose parent is missing."""
+    loaded = {t.name: [] for t in LOAD_ORDER}
+    for r in jobs.read_lines(spark, folder).collect():
+        table = table_of(r.file_name)
+        if table is not None and line_is_valid(table, r.line):
+            loaded[table.name].append(dict(zip(table.column_names, r.line.split("|"), strict=False)))
+
+    def keys(name, columns):
+        return [tuple(int(row[c]) for c in columns) for row in loaded[name]]
+
+    for t in LOAD_ORDER:
+        orphaned = [False] * len(loaded[t.name])
+        for ref in t.references:
+            parents = set(keys(ref.parent, ref.parent_columns))
+            orphaned = [o or k not in parents for o, k in zip(orphaned, keys(t.name, ref.columns), strict=True)]
+        repeated = [n for n in collections.Counter(keys(t.name, t.primary_key)).values() if n > 1]
+        yield t.name, len(loaded[t.name]), len(repeated), sum(orphaned)
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "odd"])
+def test_audit_delivery_counts_what_the_lines_hold(spark, copy):
+    rows = jobs.audit_delivery(spark, data(copy)).collect()
+    found = {(r.table_name, r.row_count, r.repeated_keys, r.orphan_rows) for r in rows}
+    assert found == set(_expected_audit(spark, data(copy)))
