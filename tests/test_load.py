@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import collections
 
+import duckdb
 import pytest
 
 from conftest import data, duck
 from helpers import assert_same_rows
 from line_rules import line_is_valid, table_of
 from orderbase import jobs
-from orderbase.plans import reports
-from orderbase.schema import LOAD_ORDER, ORDERS
+from orderbase.plans import refresh, reports
+from orderbase.schema import LOAD_ORDER, ORDERS, WAREHOUSE_NAMES
 from orderbase.sources import load
-from orderbase.warehouse import catalog_warehouse
 
 
 def _line_counts(spark, folder):
@@ -87,21 +87,27 @@ def test_refresh_twice_gives_same_tables(spark):
         assert_same_rows(spark.table(f"{database}.{t.name}").collect(), snapshot[t.name])
 
 
-def test_refresh_and_report_runs_the_reports_on_loaded_tables(spark):
-    folder = data("sf0.001")
-    lines = jobs.read_lines(spark, folder)
-    database = "refresh_report_test"
-    load.refresh_tables(spark, lines, database)
-    wh = catalog_warehouse(spark, database)
-    out = jobs.refresh_and_report(spark, folder)
-    by_report = collections.defaultdict(list)
-    for r in out.collect():
-        by_report[r.report].append(r)
-    assert len(by_report["q1"]) == reports.recent_orders_in_region(wh).count()
-    assert len(by_report["q2"]) == reports.urgent_spend_in_top_segment(wh).count()
-    assert len(by_report["q3"]) == reports.lineitems_by_priority(wh).count()
-    for rows in by_report.values():
-        assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01"])
+def test_refresh_and_report_gives_the_reports_of_the_loaded_tables(spark, copy):
+    lines = jobs.read_lines(spark, data(copy))
+    out = refresh.refresh_and_report(spark, lines, f"refresh_report_{copy[4:]}")
+    con = duckdb.connect()
+    for table, stored in WAREHOUSE_NAMES.items():
+        con.register(stored, spark.table(load.qualified(out.database, table)).toArrow())
+    found = collections.defaultdict(list)
+    for r in sorted(out.reports.collect(), key=lambda r: r.position):
+        found[r.report].append(r)
+    statements = {
+        "q1": reports.RECENT_ORDERS_IN_REGION_SQL,
+        "q2": reports.URGENT_SPEND_IN_TOP_SEGMENT_SQL,
+        "q3": reports.LINEITEMS_BY_PRIORITY_SQL,
+    }
+    for name, statement in statements.items():
+        expected = con.sql(statement)
+        rows = [tuple(r[c] for c in expected.columns) for r in found[name]]
+        assert rows == expected.fetchall()
+        assert [r.position for r in found[name]] == list(range(1, len(rows) + 1))
+    assert any(found.values())
 
 
 def _expected_audit(spark, folder):
