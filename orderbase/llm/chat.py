@@ -125,7 +125,8 @@ def format_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     path = chosen.select("tree_id", "leaf_id", F.col("leaf_id").alias("message_id"), F.lit(0).alias("up"))
     for k, jump in enumerate(jumps):
         further = path.join(jump, key).select("tree_id", "leaf_id", "above", (F.col("up") + (1 << k)).alias("up"))
-        path = path.union(further)
+        # Written, because each round uses the path twice and its plan would double.
+        path = stage(path.union(further), "paths")
     turn = F.struct(
         (-F.col("up")).alias("at"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
