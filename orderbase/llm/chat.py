@@ -14,6 +14,7 @@ texts are escaped, and ``parse`` gives back exactly what was formatted.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -98,25 +99,28 @@ def format_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     state = nodes.join(known, ["tree_id", "parent_id"], "left").select(
         *key, F.when(F.col("known"), F.col("parent_id")).alias("above"), F.lit(1).alias("depth"), "total"
     )
-    jumps, left = [], None
+    # Messages whose root is found leave the joins; only longer paths take further rounds.
+    rooted, jumps, left = [], [], None
     while True:
         state = stage(state, "ancestors")
-        open_rows = state.where("above is not null").count()
+        rooted.append(state.where("above is null"))
+        climbing = state.where("above is not null")
+        open_rows = climbing.count()
         if open_rows in (0, left):
             break
-        jumps.append(state.select(*key, "above").where("above is not null"))
+        jumps.append(climbing.select(*key, "above"))
         left = open_rows
-        up = state.select(
+        up = reduce(DataFrame.union, rooted, climbing).select(
             "tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
             F.col("depth").alias("more"), F.col("total").alias("sum"),
         )
-        state = state.join(up, ["tree_id", "above"], "left").select(
+        state = climbing.join(up, ["tree_id", "above"], "left").select(
             *key, F.col("next").alias("above"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             (F.col("total") + F.coalesce("sum", F.lit(0.0))).alias("total"),
         )
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).where("message_id is not null")
-    leaves = state.where("above is null").join(answered, key, "left_anti").withColumn(
+    leaves = reduce(DataFrame.union, rooted).join(answered, key, "left_anti").withColumn(
         "branch_score", F.col("total") / F.col("depth")
     )
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), "message_id"))
@@ -125,8 +129,8 @@ def format_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     path = chosen.select("tree_id", "leaf_id", F.col("leaf_id").alias("message_id"), F.lit(0).alias("up"))
     for k, jump in enumerate(jumps):
         further = path.join(jump, key).select("tree_id", "leaf_id", "above", (F.col("up") + (1 << k)).alias("up"))
-        # Written, because each round uses the path twice and its plan would double.
-        path = stage(path.union(further), "paths")
+        # Written, because later rounds use these rows again and the plan would double.
+        path = path.union(stage(further, "paths"))
     turn = F.struct(
         (-F.col("up")).alias("at"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
