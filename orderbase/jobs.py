@@ -11,9 +11,10 @@ folder (``spark.checkpoint.dir``) first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderbase.operators import audit, relational
-from orderbase.plans import refresh, reports
+from orderbase.plans import increments, merge, refresh, repair, reports
 from orderbase.schema import LOAD_ORDER, ORDERS
 from orderbase.session import new_database_name, new_run_dir, path_status
 from orderbase.sources import delimited, load
@@ -177,11 +178,12 @@ def audit_all_tables(spark: SparkSession, base: str) -> DataFrame:
 # Delivered files --------------------------------------------------------
 
 LINES_TABLE = "tbl_lines"
+NEXT_LINES_TABLE = "tbl_lines_next"
 
 
-def read_lines(spark: SparkSession, base: str) -> DataFrame:
+def read_lines(spark: SparkSession, base: str, name: str = LINES_TABLE) -> DataFrame:
     """The delivery's numbered text lines."""
-    return spark.read.parquet(parquet_path(base, LINES_TABLE))
+    return spark.read.parquet(parquet_path(base, name))
 
 
 def _scan_file(table: str):
@@ -288,6 +290,37 @@ def refresh_and_report(spark: SparkSession, base: str) -> DataFrame:
     return refresh.refresh_and_report(spark, read_lines(spark, base), database, location).reports
 
 
+def refresh_report_loads(spark: SparkSession, base: str) -> DataFrame:
+    """One refresh's load report, rejected lines and three reports."""
+    database, location = _fresh_database(spark, "refresh")
+    return refresh.combined_outcome(refresh.refresh_and_report(spark, read_lines(spark, base), database, location))
+
+
+def load_new_files(spark: SparkSession, base: str) -> DataFrame:
+    """Load two deliveries in turn, each file name once; what became of every file."""
+    target = new_run_dir(spark, "deliveries")
+    for name in (LINES_TABLE, NEXT_LINES_TABLE):
+        increments.load_new_files(spark, read_lines(spark, base, name), target)
+    files = increments.delivered_files(spark, target)
+    return files.select(
+        F.col("batch").alias("delivery"), "file_name", "table_name", "loaded", "row_count", "rejected_lines"
+    )
+
+
+def merge_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the later delivery into a new copy of the warehouse; every key it changed."""
+    database, location = _fresh_database(spark, "merge")
+    return merge.merge_delivery(
+        spark, read_warehouse(spark, base), read_lines(spark, base, NEXT_LINES_TABLE), database, location
+    )
+
+
+def repair_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Split the warehouse into clean tables and rows set aside; the counts per table."""
+    database, location = _fresh_database(spark, "repair")
+    return repair.repair_warehouse(spark, read_warehouse(spark, base), database, location)
+
+
 def _streamed(spark: SparkSession, base: str) -> str:
     """Stream the delivery's line files into fresh tables; their folder."""
     run = new_run_dir(spark, "delivery_stream")

@@ -35,7 +35,8 @@ from orderbase.warehouse import Warehouse
 BROADCAST_MAX_KEYS = 1_000_000
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """All rows of frames with equal column names."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -62,7 +63,7 @@ def null_counts(df: DataFrame, table: TableSpec) -> DataFrame:
 
 def check_not_null(wh: Warehouse) -> DataFrame:
     """NULLs per required column (primary keys and NOT NULL references)."""
-    return _union(
+    return union_all(
         [
             null_counts(wh[t], spec(t)).select(
                 F.lit(wh.name(t)).alias("table_name"), "column_name", "null_count"
@@ -98,7 +99,7 @@ def over_width_counts(df: DataFrame, table: TableSpec) -> DataFrame:
 
 def check_string_length(wh: Warehouse) -> DataFrame:
     """Values longer than the declared width, per text column."""
-    return _union(
+    return union_all(
         [
             over_width_counts(wh[t], spec(t)).select(
                 F.lit(wh.name(t)).alias("table_name"),
@@ -139,7 +140,7 @@ def repeated_keys(df: DataFrame, table: TableSpec) -> DataFrame:
 
 def check_primary_key(wh: Warehouse) -> DataFrame:
     """Repeated primary-key values of every table, single and composite keys."""
-    return _union(
+    return union_all(
         [
             repeated_keys(wh[t], spec(t)).select(
                 F.lit(wh.name(t)).alias("table_name"), "key_value", "row_count"
@@ -188,7 +189,7 @@ def check_foreign_key(wh: Warehouse) -> DataFrame:
                     "orphan_rows",
                 )
             )
-    return _union(rows)
+    return union_all(rows)
 
 
 def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
@@ -268,7 +269,7 @@ def audit_tables(wh: Warehouse) -> DataFrame:
                 orphans.cast("long").alias("orphan_rows"),
             )
         )
-    return _union(rows)
+    return union_all(rows)
 
 
 # --------------------------------------------------------------------------
@@ -310,7 +311,7 @@ def delivery_key_overlap(delivered: dict[str, DataFrame], wh: Warehouse) -> Data
     """Per table of the delivery, the valid delivered rows whose primary key
     is already stored: a delivery loaded twice, or keys reused across
     deliveries, shows here before an append repeats them."""
-    return _union(
+    return union_all(
         [
             key_overlap(rows, wh[t], spec(t), t)
             for t, rows in delivered.items()

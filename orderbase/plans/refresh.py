@@ -24,6 +24,7 @@ from orderbase.operators.audit import audit_tables
 from orderbase.operators.relational import latest_first
 from orderbase.plans import reports
 from orderbase.plans.numbering import number_rows
+from orderbase.schema import LOAD_ORDER
 from orderbase.sources.line_files import read_line_files
 from orderbase.sources.load import (
     QUARANTINE_TABLE,
@@ -113,15 +114,36 @@ def refresh_and_report(
     )
 
 
+def combined_outcome(done: Refresh) -> DataFrame:
+    """A refresh's load report, rejected lines and reports in one table.
+
+    ``section`` is "load", "reject" or "report"; ``source`` names the table, the file or
+    the report; ``position`` is the place in load order, the line number or the place in
+    the report.  Columns that a section does not have are NULL.
+    """
+    order = F.array(*[F.lit(t.name) for t in LOAD_ORDER])
+    loads = done.loads.withColumns({"source": F.col("table_name"), "position": F.array_position(order, F.col("table_name"))})
+    errors = done.errors.withColumnsRenamed({"file_name": "source", "line_number": "position"})
+    found = done.reports.withColumnRenamed("report", "source").withColumn("position", F.col("position").cast("long"))
+    parts = [
+        rows.withColumn("section", F.lit(name)) for name, rows in (("load", loads), ("reject", errors), ("report", found))
+    ]
+    whole = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return whole.select(
+        "section", "source", "position", "table_name", "row_count", "seconds", "line", "reason",
+        *REPORT_COLUMNS.fieldNames()[2:],
+    )
+
+
 def refresh_from_files(
-    spark: SparkSession, path: str, database: str, location: str | None = None
+    spark: SparkSession, path: str, database: str, location: str | None = None, prefix: str = ""
 ) -> Refresh:
-    """Reload the eight tables from the ``.tbl`` text files at ``path``, then report.
+    """Reload the eight tables from the ``.tbl`` text files in ``path``, then report.
 
-    The tables, the quarantine and the load report are in ``database``; another
+    ``prefix`` names a folder within ``path``.  The tables, the quarantine and the load report are in ``database``; another
     call for the same database replaces them.
     """
-    return refresh_and_report(spark, read_line_files(spark, path), database, location)
+    return refresh_and_report(spark, read_line_files(spark, f"{path.rstrip('/')}/{prefix}" if prefix else path), database, location)
 
 
 AUDIT_SUMMARY_TABLE = "audit_summary"

@@ -59,6 +59,12 @@ def path_status(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(target).isDirectory() else "file"
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders match a glob pattern."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return len(target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target) or [])
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

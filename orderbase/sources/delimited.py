@@ -41,6 +41,13 @@ def table_files(lines: DataFrame, table: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(f"{table}.tbl"))
 
 
+def table_of_file(tables=LOAD_ORDER) -> Column:
+    """Name of the table a line's file belongs to, NULL for other files."""
+    return F.coalesce(
+        *[F.when(F.col("file_name").startswith(f"{t.name}.tbl"), F.lit(t.name)) for t in tables]
+    )
+
+
 def _field_value(kind: str, raw: Column) -> Column:
     if kind in ("key", "bigint"):
         return parse_integer(raw, 64)
@@ -191,14 +198,11 @@ def classify_lines(lines: DataFrame, tables=LOAD_ORDER) -> DataFrame:
     other files are left out.
     """
     width = max(len(t.columns) for t in tables)
-    table_name = F.coalesce(
-        *[F.when(F.col("file_name").startswith(f"{t.name}.tbl"), F.lit(t.name)) for t in tables]
-    )
     line = F.col("line")
     body = F.left(line, F.length(line) - F.lit(1))
     fields = F.split(body, r"\|", -1)
     staged = (
-        lines.select(*LINE_COLUMNS, table_name.alias("table_name"))
+        lines.select(*LINE_COLUMNS, table_of_file(tables).alias("table_name"))
         .where(F.col("table_name").isNotNull())
         .select(
             *LINE_COLUMNS,

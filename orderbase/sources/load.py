@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderbase.schema import LOAD_ORDER, TableSpec, spec
+from orderbase.session import new_run_dir
 from orderbase.sources.delimited import (
     LINE_COLUMNS,
     classify_lines,
     rejected_lines,
     table_files,
+    table_of_file,
     validate_lines,
     valid_rows,
 )
@@ -57,16 +59,31 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def check_lines(lines: DataFrame, tables=LOAD_ORDER) -> None:
-    """Fail before anything is dropped when the delivery lacks a column or a table's files."""
+def stage_lines(lines: DataFrame, tables=LOAD_ORDER) -> DataFrame:
+    """The delivery written once to the shared folder, one partition ``table_name`` per table.
+
+    Each table's load then reads its own lines only.  Raises when the delivery lacks a
+    column or a table's files, so call it before anything is dropped.
+    """
     missing = [c for c in LINE_COLUMNS if c not in lines.columns]
     if missing:
         raise ValueError(f"delivery lines lack columns {missing}")
-    # One pass over the file names alone.
-    held = lines.agg(*[F.max(F.col("file_name").startswith(f"{t.name}.tbl")).alias(t.name) for t in tables]).first()
-    absent = [t.name for t in tables if not held[t.name]]
+    spark = lines.sparkSession
+    path = new_run_dir(spark, "delivery")
+    lines.select(*LINE_COLUMNS, table_of_file(tables).alias("table_name")).where(
+        F.col("table_name").isNotNull()
+    ).write.partitionBy("table_name").parquet(path)
+    staged = spark.read.schema("file_name string, line_number long, line string, table_name string").parquet(path)
+    held = {r.table_name for r in staged.select("table_name").distinct().collect()}
+    absent = [t.name for t in tables if t.name not in held]
     if absent:
         raise ValueError(f"the delivery has no files for {absent}")
+    return staged
+
+
+def lines_of(staged: DataFrame, table: TableSpec) -> DataFrame:
+    """One table's partition of the staged lines."""
+    return staged.where(F.col("table_name") == table.name)
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -142,10 +159,10 @@ def check_required(spark: SparkSession, database: str, table: TableSpec) -> None
 
 
 def load_all_tables(
-    spark: SparkSession, lines: DataFrame, database: str, tables=LOAD_ORDER
+    spark: SparkSession, staged: DataFrame, database: str, tables=LOAD_ORDER
 ) -> list[LoadResult]:
-    """Load every table of the delivery in order, parents first."""
-    return [load_table(spark, lines, database, t) for t in tables]
+    """Load every table of a staged delivery in order, parents first."""
+    return [load_table(spark, lines_of(staged, t), database, t) for t in tables]
 
 
 def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
@@ -174,6 +191,16 @@ def row_counts(spark: SparkSession, database: str, tables=LOAD_ORDER) -> DataFra
     return out
 
 
+def loaded_and_rejected(spark: SparkSession, database: str, tables=LOAD_ORDER) -> DataFrame:
+    """``table_name, row_count, rejected_lines`` of a loaded database, one row per table."""
+    rejected = spark.table(qualified(database, QUARANTINE_TABLE)).groupBy("table_name").agg(
+        F.count("*").alias("rejected_lines")
+    )
+    return row_counts(spark, database, tables).join(rejected, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("rejected_lines", F.lit(0)).cast("long").alias("rejected_lines")
+    )
+
+
 def refresh_tables(
     spark: SparkSession,
     lines: DataFrame,
@@ -186,10 +213,10 @@ def refresh_tables(
     The input is checked before anything is dropped.  A refresh is not atomic
     across tables; running it again rebuilds every table from scratch.
     """
-    check_lines(lines, tables)
+    staged = stage_lines(lines, tables)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
-    results = load_all_tables(spark, lines, database, tables)
+    results = load_all_tables(spark, staged, database, tables)
     for t in tables:
         check_required(spark, database, t)
     return results
@@ -253,9 +280,9 @@ def copy_all_or_nothing(
 
     Tables fail independently.  Returns ``table_name, loaded, row_count``.
     """
-    check_lines(lines, tables)
+    staged = stage_lines(lines, tables)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
-    invalid = invalid_line_counts(lines, tables)
-    results = [copy_table(spark, lines, database, t, invalid.get(t.name, 0)) for t in tables]
+    invalid = invalid_line_counts(staged, tables)
+    results = [copy_table(spark, lines_of(staged, t), database, t, invalid.get(t.name, 0)) for t in tables]
     return spark.createDataFrame(results, COPY_RESULT_SCHEMA)

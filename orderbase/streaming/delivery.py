@@ -40,22 +40,20 @@ BATCH_COLUMN = "batch"
 FILES_PER_BATCH = 1000
 
 
-def _batch_writer(target: str, tables: tuple[TableSpec, ...]):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for t in tables:
-                validated = validate_lines(table_files(batch, t.name), t)
-                valid_rows(validated, t).write.mode("overwrite").parquet(
-                    f"{target}/{t.name}/{BATCH_COLUMN}={batch_id}"
-                )
-                rejected_lines(validated, t).write.mode("overwrite").parquet(
-                    f"{target}/{QUARANTINE_TABLE}/{BATCH_COLUMN}={batch_id}/table={t.name}"
-                )
-        finally:
-            batch.unpersist()
-
-    return write_batch
+def write_batch(batch: DataFrame, batch_id: int, target: str, tables: tuple[TableSpec, ...] = LOAD_ORDER) -> None:
+    """Write a batch's valid rows and invalid lines, replacing what an earlier try of it left."""
+    batch.persist()
+    try:
+        for t in tables:
+            validated = validate_lines(table_files(batch, t.name), t)
+            valid_rows(validated, t).write.mode("overwrite").parquet(
+                f"{target}/{t.name}/{BATCH_COLUMN}={batch_id}"
+            )
+            rejected_lines(validated, t).write.mode("overwrite").parquet(
+                f"{target}/{QUARANTINE_TABLE}/{BATCH_COLUMN}={batch_id}/table={t.name}"
+            )
+    finally:
+        batch.unpersist()
 
 
 def start_delivery_stream(
@@ -80,7 +78,7 @@ def start_delivery_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     writer = (
         reader.parquet(source)
-        .writeStream.foreachBatch(_batch_writer(target, tables))
+        .writeStream.foreachBatch(lambda batch, number: write_batch(batch, number, target, tables))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
