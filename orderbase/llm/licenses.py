@@ -3,6 +3,7 @@
 Word trigrams of the known notices are thinned by winnowing and kept in an
 inverted index.  A document whose trigrams hit the index is aligned with the
 notice around the place the hits suggest, within a band of allowed shifts.
+Related licenses differ in a word or a version number, so these must match exactly.
 """
 
 from __future__ import annotations
@@ -21,38 +22,130 @@ from orderbase.llm.minhash import mix64
 #: Words per fingerprint, fingerprints per winnowing window, least share of a notice that must match.
 WORDS, WINDOW, LEAST = 3, 2, 0.8
 
-#: Standard license notices and grants, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0"
-    ),
-    "MIT": "Released under the MIT License.",
-    "MIT grant": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so"
-    ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"
-    ),
-    "BSD grant": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"
-    ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "reserved": "All rights reserved.",
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "Public License as published by the Free Software Foundation"
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+_BSD_2 = _BSD + (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list "
+    "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_BSD_ADVERTISING = (
+    " 3. All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder."
+)
+_BSD_NAMES = (
+    " {}. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission."
+)
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted"
+)
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+
+def _known() -> dict[str, tuple[str, ...]]:
+    """Per notice its text and the phrases that tell its license from related ones."""
+    known = {
+        "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "apache", "2 0"),
+        "Apache-2.0 v": ("Licensed under the Apache License v2.0.", "apache", "v2 0"),
+        "Apache-2.0 header": (
+            "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+            "compliance with the License. You may obtain a copy of the License at "
+            "http://www.apache.org/licenses/LICENSE-2.0", "apache license", "2 0",
+        ),
+        "MIT": ("Released under the MIT License.", "mit"),
+        "MIT grant": (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so",
+        ),
+        "ISC": ("Released under the ISC License.", "isc"),
+        "ISC grant": (
+            _ISC + ", provided that the above copyright notice and this permission notice appear in all copies",
+            "provided that",
+        ),
+        "0BSD grant": (_ISC,),
+        "BSD": ("Released under the BSD License.", "bsd"),
+        "BSD grant": (_BSD,),
+        "BSD-2-Clause grant": (_BSD_2,),
+        "BSD-3-Clause grant": (_BSD_2 + _BSD_NAMES.format(3), "endorse or promote"),
+        "BSD-4-Clause grant": (
+            _BSD_2 + _BSD_ADVERTISING + _BSD_NAMES.format(4), "advertising materials", "endorse or promote",
+        ),
+        "MPL-2.0": (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla", "2 0",
+        ),
+        "MPL-1.1": (
+            "The contents of this file are subject to the Mozilla Public License Version 1.1", "mozilla", "1 1",
+        ),
+        "CC0-1.0": ("Licensed under CC0 1.0.", "cc0"),
+        "CC0-1.0 dedication": ("CC0 1.0 Universal Public Domain Dedication", "cc0"),
+        "CC0-1.0 waiver": (
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work",
+        ),
+        "Unlicense": ("This is free and unencumbered software released into the public domain.", "unencumbered"),
+        "Unlicense line": ("Released under the Unlicense.", "unlicense"),
+        "reserved": ("All rights reserved.",),
+    }
+    for n in (2, 3, 4):
+        known[f"BSD-{n}-Clause"] = (f"Licensed under the BSD {n}-Clause License.", "bsd", f"{n} clause")
+    for kind, title, versions in (
+        ("GPL", "General", ("2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+        ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("3.0",)),
+    ):
+        name = f"gnu {title} public license".lower()
+        if title != "Library General":
+            known[kind] = (f"Licensed under the GNU {title} Public License.", name)
+            known[f"{kind} header"] = (_GNU_HEADER.format(title), name)
+        for version in versions:
+            spoken = version.removesuffix(".0")
+            number = spoken.replace(".", " ")
+            line = f"icensed under the GNU {title} Public License"
+            known[f"{kind}-{version}"] = (f"L{line}, version {spoken}.", name, number)
+            known[f"{kind}-{version} v"] = (f"L{line} v{spoken}.", name, f"v{number}")
+            known[f"{kind}-{version} header"] = (
+                f"{_GNU_HEADER.format(title)}, either version {spoken} of the License, or (at your option) any later "
+                "version", name, f"version {number}",
+            )
+            if kind == "GPL":
+                known[f"{kind}-{version} line"] = known[f"{kind}-{version}"]
+                known[f"{kind}-{version}"] = (f"This work is l{line}, version {spoken}.", name, number)
+    for version in ("1.0", "2.0"):
+        number = version.replace(".", " ")
+        known[f"EPL-{version}"] = (f"Licensed under the Eclipse Public License, Version {version}.", "eclipse", number)
+        for suffix, v in ("", ""), (" v", "v"):
+            known[f"EPL-{version} header{suffix}"] = (
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                f"License {v}{version}", "eclipse", v + number,
+            )
+        known[f"EPL-{version} v"] = (f"Licensed under the Eclipse Public License v{version}.", "eclipse", f"v{number}")
+    for terms, title in _CC.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            short, full = f"CC {terms} {version}", f"Creative Commons {title} {version}"
+            known[f"CC-{terms}-{version}"] = (f"Licensed under {short}.", re.sub(r"\W", " ", short.lower()))
+            known[f"CC-{terms}-{version} title"] = (f"Licensed under a {full}", re.sub(r"\W", " ", full.lower()))
+    return known
+
+
+#: Standard license notices and grants, by SPDX identifier.
+NOTICES = {name: text for name, (text, *_) in _known().items()}
+#: Phrases a text must hold unbroken for a notice: a missing or added word there means another license.
+DECISIVE = {name: tuple(phrases) for name, (_, *phrases) in _known().items()}
+
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _SPACED = bytes(
@@ -60,8 +153,11 @@ _SPACED = bytes(
 )
 
 
-def _hashes(text: str) -> np.ndarray:
-    words = text.encode("utf-8", "surrogatepass").translate(_SPACED).split()
+def _words(text: str) -> list[bytes]:
+    return text.encode("utf-8", "surrogatepass").translate(_SPACED).split()
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -105,8 +201,9 @@ def align(notice: list[int], words: list[int], start: int, band: int) -> tuple[i
 class NoticeIndex:
     """Winnowed fingerprints of the notices: fingerprint to notices and places."""
 
-    def __init__(self, notices: dict[str, str]) -> None:
-        self.notices = {name: _hashes(text) for name, text in notices.items()}
+    def __init__(self, notices: dict[str, str], decisive: dict[str, tuple[str, ...]] | None = None) -> None:
+        self.notices = {name: _hashes(_words(text)) for name, text in notices.items()}
+        self.decisive = {name: [f" {p} ".encode() for p in phrases] for name, phrases in (decisive or {}).items()}
         places = defaultdict(list)
         for name, words in self.notices.items():
             prints = _fingerprints(words)
@@ -115,12 +212,18 @@ class NoticeIndex:
         self.places = dict(places)
         self.keys = np.array(sorted(places), np.uint64)
 
+    def _decided(self, name: str, words: list[bytes]) -> bool:
+        """Whether ``words`` hold every phrase that is decisive for the notice."""
+        phrases = self.decisive.get(name)
+        return not phrases or all(p in b" %b " % b" ".join(words) for p in phrases)
+
     def find(self, text: str, least: float) -> list[tuple[str, int, float, int, int]]:
         """``name, matched words, coverage, start, end`` of every notice in the text.
 
         Where matches overlap, the one with most matched words stays.
         """
-        words = _hashes(text)
+        plain = _words(text)
+        words = _hashes(plain)
         prints = _fingerprints(words)
         if not len(prints) or not len(self.keys):
             return []
@@ -136,9 +239,11 @@ class NoticeIndex:
             band, before = max(2, len(notice) // 8), None
             for start in sorted(places):
                 if before is None or start - before > band:
+                    if not self._decided(name, plain[max(0, start - band) : max(0, start + len(notice) + band)]):
+                        continue
                     before = start
                     matched, first, last = align(notice, listed, start, band)
-                    if matched >= least * len(notice):
+                    if matched >= least * len(notice) and self._decided(name, plain[first : last + 1]):
                         found.append((matched, matched / len(notice), name, first, last))
         if not found:
             return []
@@ -159,7 +264,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     per notice found; positions are code points, ``end`` exclusive.  Null and empty
     texts give no row; repeated rows and null ids are scanned like any other.
     """
-    index = NoticeIndex(NOTICES if notices is None else notices)
+    index = NoticeIndex(NOTICES, DECISIVE) if notices is None else NoticeIndex(notices)
     names = ["doc_id", "license", "matched_words", "coverage", "start", "end"]
     types = [pa.int64(), pa.string(), pa.int32(), pa.float64(), pa.int64(), pa.int64()]
 

@@ -34,3 +34,24 @@ def test_own_notices_and_empty_table(spark):
     assert scan(spark, [(1, "do what you like with it")], notices={"free": "Do what you like"}) == [(1, "free", 1.0, 0, 16)]
     assert scan(spark, [(1, "x y z")], notices={}) == []
     assert scan(spark, []) == []
+
+
+def test_related_licenses_are_told_apart(spark):
+    bsd = NOTICES["BSD-3-Clause grant"]
+    lines = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "It is licensed under the GNU Lesser General Public License, version 2.1 or later": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY 7.0.": None,
+        "Released under the ISC License.": "ISC",
+        "Released under the Foo License.": None,
+        "Licensed under the Eclipse Public License, Version 2.0.": "EPL-2.0",
+        bsd[: bsd.index(" 3. Neither")]: "BSD-2-Clause grant",
+        bsd.replace("the copyright holder", "Example University"): "BSD-3-Clause grant",
+    }
+    found = {f[0]: f[1] for f in scan(spark, list(enumerate(lines)))}
+    assert [found.get(i) for i in range(len(lines))] == list(lines.values())
