@@ -3,11 +3,13 @@
 Word trigrams of the known notices are thinned by winnowing and kept in an
 inverted index.  A document whose trigrams hit the index is aligned with the
 notice around the place the hits suggest, within a band of allowed shifts.
-Related licenses differ in a word or a version number, so these must match exactly.
+Notices too short to share a trigram with every text that matches well enough are
+looked up by their rarest words instead.  Related licenses differ in a word or a version number, so these must match exactly.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -22,6 +24,9 @@ from orderbase.llm.minhash import mix64
 #: Words per fingerprint, fingerprints per winnowing window, least share of a notice that must match.
 WORDS, WINDOW, LEAST = 3, 2, 0.8
 
+#: Words too frequent to look a notice up by; numbers are as well.
+_COMMON = frozenset(b"a all and by for in is of or terms the this to under with work".split())
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "Public License as published by the Free Software Foundation"
@@ -198,26 +203,55 @@ def align(notice: list[int], words: list[int], start: int, band: int) -> tuple[i
     return max(row, key=lambda x: x[0])
 
 
+def rare_words(words: list[bytes], least: float) -> list[int]:
+    """Positions of the rarest words of a notice of which every sufficient match holds one.
+
+    Empty if every such match has a run of words long enough to hold a winnowed fingerprint.
+    """
+    need = math.ceil(least * len(words))
+    spare = len(words) - need
+    if need > (WORDS + WINDOW - 2) * (spare + 1):
+        return []
+    rare = sorted(range(len(words)), key=lambda i: (words[i] in _COMMON or words[i].isdigit(), -len(words[i])))
+    return rare[: spare + 1]
+
+
+def _hits(keys: np.ndarray, values: np.ndarray) -> list[int]:
+    """Positions of the ``values`` that are among the sorted ``keys``."""
+    if not len(keys):
+        return []
+    return np.flatnonzero(keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values).tolist()
+
+
 class NoticeIndex:
-    """Winnowed fingerprints of the notices: fingerprint to notices and places."""
+    """Winnowed fingerprints and rare words of the notices, each with its notices and places."""
 
-    def __init__(self, notices: dict[str, str], decisive: dict[str, tuple[str, ...]] | None = None) -> None:
+    def __init__(
+        self, notices: dict[str, str], decisive: dict[str, tuple[str, ...]] | None = None, least: float = LEAST
+    ) -> None:
+        self.least = least
         self.notices = {name: _hashes(_words(text)) for name, text in notices.items()}
         self.decisive = {name: [f" {p} ".encode() for p in phrases] for name, phrases in (decisive or {}).items()}
-        places = defaultdict(list)
+        places, rare = defaultdict(list), defaultdict(list)
+        self.short = set()
         for name, words in self.notices.items():
+            if chosen := rare_words(_words(notices[name]), least):
+                self.short.add(name)
+                for at in chosen:
+                    rare[int(words[at])].append((name, at))
+                continue
             prints = _fingerprints(words)
             for at in winnow(prints):
                 places[int(prints[at])].append((name, at))
-        self.places = dict(places)
-        self.keys = np.array(sorted(places), np.uint64)
+        self.places, self.rare = dict(places), dict(rare)
+        self.keys, self.rare_keys = np.array(sorted(places), np.uint64), np.array(sorted(rare), np.uint64)
 
     def _decided(self, name: str, words: list[bytes]) -> bool:
         """Whether ``words`` hold every phrase that is decisive for the notice."""
         phrases = self.decisive.get(name)
         return not phrases or all(p in b" %b " % b" ".join(words) for p in phrases)
 
-    def find(self, text: str, least: float) -> list[tuple[str, int, float, int, int]]:
+    def find(self, text: str) -> list[tuple[str, int, float, int, int]]:
         """``name, matched words, coverage, start, end`` of every notice in the text.
 
         Where matches overlap, the one with most matched words stays.
@@ -225,25 +259,24 @@ class NoticeIndex:
         plain = _words(text)
         words = _hashes(plain)
         prints = _fingerprints(words)
-        if not len(prints) or not len(self.keys):
-            return []
-        at = np.minimum(np.searchsorted(self.keys, prints), len(self.keys) - 1)
-        hits = np.flatnonzero(self.keys[at] == prints)
         starts = defaultdict(set)
-        for hit in hits.tolist():
-            for name, place in self.places[int(prints[hit])]:
-                starts[name].add(hit - place)
+        for keys, values, places in (self.keys, prints, self.places), (self.rare_keys, words, self.rare):
+            for hit in _hits(keys, values):
+                for name, place in places[int(values[hit])]:
+                    starts[name].add(hit - place)
         found, listed = [], words.tolist() if starts else []
         for name, places in starts.items():
             notice = self.notices[name].tolist()
             band, before = max(2, len(notice) // 8), None
+            # Single words also hit beside a notice, so no place near another is skipped.
+            apart = 0 if name in self.short else band
             for start in sorted(places):
-                if before is None or start - before > band:
+                if before is None or start - before > apart:
                     if not self._decided(name, plain[max(0, start - band) : max(0, start + len(notice) + band)]):
                         continue
                     before = start
                     matched, first, last = align(notice, listed, start, band)
-                    if matched >= least * len(notice) and self._decided(name, plain[first : last + 1]):
+                    if matched >= self.least * len(notice) and self._decided(name, plain[first : last + 1]):
                         found.append((matched, matched / len(notice), name, first, last))
         if not found:
             return []
@@ -264,7 +297,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     per notice found; positions are code points, ``end`` exclusive.  Null and empty
     texts give no row; repeated rows and null ids are scanned like any other.
     """
-    index = NoticeIndex(NOTICES, DECISIVE) if notices is None else NoticeIndex(notices)
+    index = NoticeIndex(NOTICES, DECISIVE, least) if notices is None else NoticeIndex(notices, least=least)
     names = ["doc_id", "license", "matched_words", "coverage", "start", "end"]
     types = [pa.int64(), pa.string(), pa.int32(), pa.float64(), pa.int64(), pa.int64()]
 
@@ -273,7 +306,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
             rows = [
                 (doc_id, *hit)
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                for hit in index.find(text or "", least)
+                for hit in index.find(text or "")
             ]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(

@@ -55,3 +55,8 @@ def test_related_licenses_are_told_apart(spark):
     }
     found = {f[0]: f[1] for f in scan(spark, list(enumerate(lines)))}
     assert [found.get(i) for i in range(len(lines))] == list(lines.values())
+
+
+def test_short_notices_are_found_with_a_word_missing_or_added(spark):
+    texts = ["Released under MIT License", "A license: Released under old MIT License", "Released under the MIT", "the MIT"]
+    assert [f[:3] for f in scan(spark, list(enumerate(texts)))] == [(0, "MIT", 0.8), (1, "MIT", 0.8), (2, "MIT", 0.8)]
