@@ -35,8 +35,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, minhash.near_duplicates(docs).where("not kept").select("doc_id"))
+    """Keep one row of each group that shares 80 % of its five-word shingles, whatever the ids."""
+    # Written, so that every row keeps its number.
+    numbered = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    found = minhash.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = small(stage(found.where("not kept").select(F.col("doc_id").alias("row")), "dropped"))
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
