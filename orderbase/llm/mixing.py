@@ -23,8 +23,10 @@ from orderbase.llm.staging import stage
 WEIGHTS, MOST = (5, 2, 1), 3
 #: Newton stops at this relative distance from the target.
 TOLERANCE, STEPS = 1e-4, 40
-#: Thresholds tried at once per pass when rates are rounded, passes, and single-document corrections.
-GRID, PASSES, CORRECTIONS = 12, 3, 4
+#: Thresholds tried at once per pass when rates are rounded, and single-document corrections.
+GRID, CORRECTIONS = 12, 4
+#: Draws are multiples of this; closer thresholds round alike.
+DRAW_STEP = 1 / (1 << 40)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,7 +116,7 @@ def _copies(rate: Column, draw: Column, shift: Column, most: int) -> Column:
 
 def _draw(doc_id: Column) -> Column:
     """A repeatable number in (0, 1] per document."""
-    return (F.pmod(F.xxhash64(F.lit("mix"), doc_id), F.lit(1 << 40)) + 1) / float(1 << 40)
+    return (F.pmod(F.xxhash64(F.lit("mix"), doc_id), F.lit(1 << 40)) + 1) * DRAW_STEP
 
 
 def plan_mix(
@@ -138,25 +140,31 @@ def plan_mix(
     )
     plan = stage(plan, "plan")
     kept = ("source_size", "target", "tilt")
-    # The total taken rises with the shift, document by document: narrow it down to the step below the target.
-    for _ in range(PASSES):
+    # The total taken rises with the shift, document by document: narrow it down to the step below the target,
+    # until less than a usual document is missing or, where rows share a draw, no threshold lies between.
+    open_sources = True
+    while open_sources:
         width = (F.col("high") - F.col("low")) / GRID
         taken = F.array(*[
             F.sum(F.col("size") * _copies(F.col("rate"), F.col("draw"), F.col("low") + width * k, most))
             for k in range(GRID)
         ])
         sums = _planned(sized, plan, most).groupBy("source").agg(
-            *[F.first(c).alias(c) for c in (*kept, "low", "high", "changes")], taken.alias("taken")
+            *[F.first(c).alias(c) for c in (*kept, "low", "high", "changes")], taken.alias("taken"),
+            F.coalesce(F.avg(F.when(F.col("size") > 0, F.col("size"))), F.lit(0.0)).alias("usual"),
         )
         below = F.greatest(F.size(F.filter("taken", lambda t: t <= F.col("target"))) - 1, F.lit(0))
+        rest = F.col("target") - F.get("taken", below)
         plan = stage(
             sums.select(
                 "source", *kept, (F.col("low") + width * below).alias("low"),
                 (F.col("low") + width * (below + 1)).alias("high"), (F.col("low") + width * below).alias("shift"),
-                "changes", (F.col("target") - F.get("taken", below)).alias("rest"),
+                "changes", rest.alias("rest"), ((F.abs(rest) <= F.col("usual")) | (width < DRAW_STEP)).alias("done"),
             ),
             "plan",
         )
+        open_sources = bool(plan.where("not done").take(1))
+    plan = plan.drop("done")
     # What is left is about one document at most: add or drop a copy of the one that fits best.
     for _ in range(CORRECTIONS):
         change = F.signum("rest").cast("long")

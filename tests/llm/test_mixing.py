@@ -1,6 +1,7 @@
 """Source targets, document limits and repeatability of the mix."""
 
 from conftest import data
+from pyspark.sql import functions as F
 
 from orderbase.llm.mixing import mix, mixed_sizes
 from orderbase.llm.queries import source_mix
@@ -55,3 +56,13 @@ def test_mixed_rows_are_whole_documents(spark):
     assert mixed.columns == docs.columns
     taken = [tuple(r) for r in mixed.collect()]
     assert sorted(taken) == sorted(r for r in rows for _ in range(copies[r[0]]))
+
+
+def test_a_large_source_cut_to_a_few_percent_meets_its_target(spark):
+    docs = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"),
+        F.expr("repeat('w ', int(1 + id % 23))").alias("text"),
+    )
+    sums = mixed_sizes(docs, weights=(30, 1)).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"))
+    for r in sums.collect():
+        assert abs(r.taken - r.target) <= 12, r
