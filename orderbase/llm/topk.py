@@ -42,8 +42,11 @@ def _best(k: int):
             ends = np.append(starts[1:], len(row))
             at = np.searchsorted(terms, q_term)
             known = (at < len(terms)) & (terms[np.minimum(at, len(terms) - 1)] == q_term) if len(terms) else at < 0
-            for first in range(0, len(q_ids), CHUNK):
-                n = min(CHUNK, len(q_ids) - first)
+            first = 0
+            while first < len(q_ids):
+                # All vectors of one id are scored together.
+                last = q_ids[min(first + CHUNK, len(q_ids)) - 1]
+                n = int(np.searchsorted(q_ids, last, side="right")) - first
                 scale = np.zeros((len(terms), n), np.int64)
                 own = known & (q_row >= first) & (q_row < first + n)
                 np.add.at(scale, (at[own], q_row[own] - first), q_weight[own])
@@ -51,7 +54,11 @@ def _best(k: int):
                 for t in np.flatnonzero(scale.any(axis=1)):
                     posting = slice(starts[t], ends[t])
                     scores[row[posting]] += weight[posting, None] * scale[t]
-                for j, query in enumerate(q_ids[first : first + n]):
+                asked, own_first = np.unique(q_ids[first : first + n], return_index=True)
+                if len(asked) < n:
+                    scores = np.maximum.reduceat(scores, own_first, axis=1)
+                first += n
+                for j, query in enumerate(asked):
                     score = np.where(ids == query, _NONE, scores[:, j])
                     if len(ids) > k:
                         found = np.flatnonzero(score >= np.partition(score, -k)[-k])
@@ -73,11 +80,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     Both tables hold ``id long, terms array<int>, weights array<long>``; a term occurs
     once per row and absent terms weigh 0.  Scores are exact while they fit 64 bits.
     A candidate with the query's own id is left out.  Ties go to the smaller id; rows that
-    repeat an id compete as rows of their own.  Rows with a null take no part, and empty
+    repeat an id compete as rows of their own.  Repeated query rows count once; if a query id
+    has several vectors, each candidate has its best score among them.  Rows with a null take no part, and empty
     tables give no rows.  Returns ``query_id, rank, id, score``, ranks from 1.
     """
     whole = "id is not null and terms is not null and weights is not null"
-    queries, candidates = queries.where(whole), candidates.where(whole)
+    queries, candidates = queries.where(whole).distinct(), candidates.where(whole)
     across = max(1, -(-queries.count() // QUERIES))
     down = max(1, -(-candidates.count() // CANDIDATES))
 

@@ -101,3 +101,11 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
     assert {tuple(r) for r in near_duplicates(frame).collect()} == brute_links(rows, 0.93)
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_repeated_query_rows_and_several_vectors_of_one_id(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CHUNK", 2)
+    candidates = spark.createDataFrame([(i, [0, 1], [i, 10 - i]) for i in range(1, 6)], SPARSE)
+    queries = [(50, [0], [1])] * 3 + [(60, [0], [1]), (60, [1], [1]), (60, [1], [2])]
+    found = {tuple(r) for r in topk.top_k(spark.createDataFrame(queries, SPARSE), candidates, 3).collect()}
+    assert found == {(50, 1, 5, 5), (50, 2, 4, 4), (50, 3, 3, 3), (60, 1, 1, 18), (60, 2, 2, 16), (60, 3, 3, 14)}
