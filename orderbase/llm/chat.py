@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from orderbase.llm.staging import stage
 
 HEAD, TAIL = "### ", "</turn>\n"
+_HASHES = re.compile("#(?=##)")
 _ESCAPED = re.compile(r"\\(.)", re.S)
 
 
 def escape(text: str) -> str:
-    """Double backslashes and break up control strings with one."""
-    return text.replace("\\", "\\\\").replace("###", "#\\##").replace("</turn>", "<\\/turn>")
+    """Double backslashes and break up control strings with one, in longer runs of ``#`` with several."""
+    return _HASHES.sub(r"#\\", text.replace("\\", "\\\\")).replace("</turn>", "<\\/turn>")
 
 
 def unescape(text: str) -> str:

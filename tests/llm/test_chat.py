@@ -3,7 +3,7 @@
 import pytest
 from conftest import data
 
-from orderbase.llm.chat import conversation_trees, format_branches, format_turns, parse, unescape
+from orderbase.llm.chat import HEAD, conversation_trees, escape, format_branches, format_turns, parse, unescape
 from orderbase.llm.queries import conversation_digests
 
 SCHEMA = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -21,6 +21,12 @@ def test_round_trip(text):
     assert formatted.count("</turn>") == len(turns)
 
 
+@pytest.mark.parametrize("length", range(3, 8))
+def test_no_turn_marker_stands_in_a_text(length):
+    text = "#" * length + " Title"
+    assert HEAD not in escape(text) and unescape(escape(text)) == text
+
+
 def branches(spark, rows, best=1):
     found = format_branches(spark.createDataFrame(rows, SCHEMA), best).collect()
     return {(r.tree_id, r.branch): [t for _, t in parse(r.formatted)] for r in found}
