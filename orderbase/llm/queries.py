@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbase.llm import lattice, licenses, minhash, mixing, packing, quality, revisits, secret_scan, topk
+from orderbase.llm import boilerplate, lattice, licenses, minhash, mixing, packing, quality, revisits, secret_scan, topk
 from orderbase.llm.chat import conversation_trees, format_branches, parse, unescape
+from orderbase.llm.dialogue import repair_conversations
+from orderbase.llm.repeats import repeated_stretches
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -147,3 +149,56 @@ def revisit_digests(captures: DataFrame) -> DataFrame:
         "record_id", "response_id", "outcome", F.map_keys("headers").alias("header_names"),
         F.col("headers")["date"].alias("date"), F.sha2(F.col("body").cast("binary"), 256).alias("body_sha256"),
     )
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document, and whether it stands after lines frequent in its source are removed."""
+    return boilerplate.remove_frequent_lines(table(spark, folder, "documents")).drop("cleaned")
+
+
+def repeated_stretch_digests(docs: DataFrame) -> DataFrame:
+    """Find the repeated stretches of ``docs`` (``doc_id, text``): the strongest one, and digests of all and of what is left."""
+    # The quotient of two numbers below 2**26 as a double tells any two fractions apart.
+    strongest = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")
+    )))
+    told = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = repeated_stretches(docs).withColumn("top", strongest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), "top.length",
+        (-F.col("top.period")).alias("period"), F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(told, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def _told_hashes(batches):
+    """SHA-256 of each conversation's lines, which arrive together and in order, without holding them."""
+    conv_id, digest = None, None
+    for batch in batches:
+        done = []
+        for number, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if digest is None or number != conv_id:
+                if digest is not None:
+                    done.append((conv_id, digest.hexdigest()))
+                conv_id, digest = number, hashlib.sha256(line.encode())
+            else:
+                digest.update(b"\n" + line.encode())
+        yield pa.RecordBatch.from_pylist([{"conv_id": c, "repaired_sha256": d} for c, d in done], _HASHES)
+    if digest is not None:
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, "repaired_sha256": digest.hexdigest()}], _HASHES)
+
+
+_HASHES = pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())])
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Repair conversations (``conv_id, turn, role, text``): the report, and a digest of the repaired messages."""
+    repair = repair_conversations(turns)
+    told = repair.messages.repartition("conv_id").sortWithinPartitions("conv_id", "place").select(
+        "conv_id", F.concat_ws(":", "role", "text")
+    )
+    hashes = told.mapInArrow(_told_hashes, "conv_id long, repaired_sha256 string")
+    return repair.report.join(hashes, "conv_id", "left").withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256))
+    )

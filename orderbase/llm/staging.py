@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbase.session import new_run_dir
@@ -19,6 +19,10 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small(staged: DataFrame) -> DataFrame:
-    """A staged table of narrow rows, marked for broadcast only if its counted size allows it."""
-    return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
+def small(staged: DataFrame, items: Column | None = None) -> DataFrame:
+    """A staged table of narrow rows, marked for broadcast only if its counted size allows it.
+
+    ``items`` is the number of entries a row holds, for rows with lists.
+    """
+    held = staged.agg(F.coalesce(F.sum(F.greatest(items, F.lit(1))), F.lit(0))).first()[0] if items is not None else staged.count()
+    return F.broadcast(staged) if held <= BROADCAST_ROWS else staged
