@@ -14,8 +14,8 @@ Scale notes.  NULL and width counts are one aggregate per table (a single
 scan, partial counts per task).  Key and reference checks group by the key
 first, so a value held by a third of all rows is folded into one row per
 task by the map-side combine before anything is shuffled; the reference
-check then anti-joins the child's distinct keys with the parent's distinct
-keys, both already hash-partitioned on the key.
+check then anti-joins the distinct keys of all references with their parents'
+distinct keys at once, so a child table is read once for all its references.
 """
 
 from __future__ import annotations
@@ -172,24 +172,61 @@ def orphan_keys(child: DataFrame, parent: DataFrame, ref: Reference) -> DataFram
     return held.join(parent_keys, list(cols), "left_anti")
 
 
+def declared_references(wh: Warehouse) -> list[tuple[str, Reference]]:
+    """Child table and reference, for each declared reference between tables of ``wh``."""
+    return [(t, ref) for t in wh.tables() for ref in spec(t).references if ref.parent in wh]
+
+
+def _reference_value(target: int, columns: tuple[str, ...], **more: Column) -> Column:
+    """A key as a row of a table that holds keys of any reference; NULL if one of its columns is NULL."""
+    keys = [F.col(c).cast("long") for c in columns] + [F.lit(0).cast("long")] * (2 - len(columns))
+    parts = [F.lit(target).alias("target"), keys[0].alias("key_1"), keys[1].alias("key_2")]
+    return F.when(_all_present(columns), F.struct(*parts, *[v.alias(k) for k, v in more.items()]))
+
+
+def all_orphan_keys(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
+    """Reference values without a parent row: ``reference, key_1, key_2, rows``.
+
+    ``reference`` counts through :func:`declared_references`, ``key_2`` is 0 for single keys and
+    ``rows`` is the number of child rows.  A child row gives one value per reference, so each
+    child table (of ``tables``, or all) is read once, and one grouping and one
+    anti join serve every reference.
+    """
+    references = [(i, t, ref) for i, (t, ref) in enumerate(declared_references(wh)) if tables is None or t in tables]
+    targets = list(dict.fromkeys((ref.parent, ref.parent_columns) for _, _, ref in references))
+
+    def values(df: DataFrame, found: list[Column]) -> DataFrame:
+        return df.select(F.explode(F.array(*found)).alias("value")).where("value IS NOT NULL").select("value.*")
+
+    held, parents = [], []
+    for t in dict.fromkeys(t for _, t, _ in references):
+        own = [
+            _reference_value(targets.index((ref.parent, ref.parent_columns)), ref.columns, reference=F.lit(i))
+            for i, child, ref in references if child == t
+        ]
+        held.append(values(wh[t], own))
+    for t in dict.fromkeys(t for t, _ in targets):
+        parents.append(values(wh[t], [_reference_value(i, c) for i, (parent, c) in enumerate(targets) if parent == t]))
+    key = ["target", "key_1", "key_2"]
+    folded = union_all(held).groupBy(*key, "reference").agg(F.count("*").alias("rows"))
+    return folded.join(union_all(parents).distinct(), key, "left_anti").select("reference", "key_1", "key_2", "rows")
+
+
 def check_foreign_key(wh: Warehouse) -> DataFrame:
     """Orphaned child rows for each declared reference (zero included)."""
-    rows = []
-    for t in wh.tables():
-        for ref in spec(t).references:
-            if ref.parent not in wh:
-                continue
-            orphans = orphan_keys(wh[t], wh[ref.parent], ref)
-            rows.append(
-                orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("orphan_rows"))
-                .select(
-                    F.lit(wh.name(t)).alias("child_table"),
-                    F.lit(",".join(ref.columns)).alias("child_columns"),
-                    F.lit(wh.name(ref.parent)).alias("parent_table"),
-                    "orphan_rows",
-                )
-            )
-    return union_all(rows)
+    references = declared_references(wh)
+    names = [
+        F.struct(
+            F.lit(i).alias("reference"), F.lit(wh.name(t)).alias("child_table"), F.lit(",".join(ref.columns)).alias("child_columns"),
+            F.lit(wh.name(ref.parent)).alias("parent_table"),
+        )
+        for i, (t, ref) in enumerate(references)
+    ]
+    declared = wh[references[0][0]].sparkSession.range(1).select(F.inline(F.array(*names)))
+    found = all_orphan_keys(wh).groupBy("reference").agg(F.sum("rows").alias("orphans"))
+    return declared.join(found, "reference", "left").select(
+        "child_table", "child_columns", "parent_table", F.coalesce("orphans", F.lit(0)).cast("long").alias("orphan_rows")
+    )
 
 
 def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
@@ -206,28 +243,30 @@ def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> Da
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
 
-def orphan_row_count(wh: Warehouse, table: str) -> DataFrame:
+def orphan_row_count(wh: Warehouse, table: str, orphans: DataFrame | None = None) -> DataFrame:
     """Rows of ``table`` orphaned in at least one reference, each counted once.
 
     Every row is tagged against each reference's orphan keys; a row that is
     orphaned twice still counts once.  Orphan keys are few for sound data,
-    so each set is broadcast once its size is checked: the child table is
-    then read once, with no shuffle, however many references it has.
+    so they are broadcast once their size is checked: the child table is
+    then read without a shuffle, however many references it has.  ``orphans`` are
+    keys that :func:`bounded_broadcast` already wrote.
     """
-    refs = [r for r in spec(table).references if r.parent in wh]
+    references = [(i, ref) for i, (t, ref) in enumerate(declared_references(wh)) if t == table]
     child = wh[table]
-    if not refs:
+    if not references:
         return child.sparkSession.range(1).select(F.lit(0).cast("long").alias("orphan_rows"))
-    needed = list(dict.fromkeys(c for r in refs for c in r.columns))
+    if orphans is None:
+        orphans = bounded_broadcast(all_orphan_keys(wh, [table]))
+    needed = list(dict.fromkeys(c for _, ref in references for c in ref.columns))
     tagged = child.select(*needed)
     flags = []
-    for i, ref in enumerate(refs):
-        flag = f"_orphan_{i}"
-        keys = orphan_keys(child, wh[ref.parent], ref).select(
-            *ref.columns, F.lit(True).alias(flag)
+    for i, ref in references:
+        keys = orphans.where(F.col("reference") == i).select(
+            *[F.col(f"key_{n}").alias(c) for n, c in enumerate(ref.columns, 1)], F.lit(True).alias(f"_orphan_{i}")
         )
-        tagged = tagged.join(bounded_broadcast(keys), list(ref.columns), "left")
-        flags.append(F.coalesce(F.col(flag), F.lit(False)))
+        tagged = tagged.join(keys, list(ref.columns), "left")
+        flags.append(F.coalesce(F.col(f"_orphan_{i}"), F.lit(False)))
     return tagged.agg(F.count_if(reduce(lambda a, b: a | b, flags)).alias("orphan_rows"))
 
 
@@ -241,9 +280,9 @@ def audit_tables(wh: Warehouse) -> DataFrame:
 
     The row count, NULL counts and width counts share one aggregate over the
     table; repeated keys and orphans are scalar subqueries over their own
-    grouped plans.
+    grouped plans.  The orphan keys of all references come from one pass.
     """
-    rows = []
+    orphans, rows = bounded_broadcast(all_orphan_keys(wh)), []
     for t in wh.tables():
         table = spec(t)
         df = wh[t]
@@ -258,7 +297,7 @@ def audit_tables(wh: Warehouse) -> DataFrame:
             _total(over).cast("long").alias("over_width"),
         )
         repeated = repeated_keys(df, table).agg(F.count("*")).scalar()
-        orphans = orphan_row_count(wh, t).select("orphan_rows").scalar()
+        orphaned = orphan_row_count(wh, t, orphans).select("orphan_rows").scalar()
         rows.append(
             stats.select(
                 F.lit(wh.name(t)).alias("table_name"),
@@ -266,7 +305,7 @@ def audit_tables(wh: Warehouse) -> DataFrame:
                 "null_required",
                 "over_width",
                 repeated.cast("long").alias("repeated_keys"),
-                orphans.cast("long").alias("orphan_rows"),
+                orphaned.cast("long").alias("orphan_rows"),
             )
         )
     return union_all(rows)

@@ -34,6 +34,7 @@ from orderbase.operators.relational import (
     order_geography,
     top_segment,
 )
+from orderbase.session import shared_dir
 from orderbase.warehouse import Warehouse
 
 SPEND_TYPE = "decimal(28,2)"
@@ -270,12 +271,14 @@ def with_positions(report: DataFrame, order: list, k: int) -> DataFrame:
 def preview_with_total(wh: Warehouse, n: int = 50, **params) -> DataFrame:
     """The first ``n`` rows of the urgent-spend report and its full row count.
 
-    The count is a scalar subquery evaluated by the executors; no report
-    row travels to the driver to be counted.
+    The report is written once to the shared folder, then cut and counted there, so the
+    orders are summed once and no report row travels to the driver to be counted.
     """
-    report = urgent_spend_in_top_segment(wh, **params)
+    shared_dir(wh["orders"].sparkSession)
+    report = urgent_spend_in_top_segment(wh, **params).checkpoint()
     total = report.agg(F.count("*")).scalar()
-    return report.limit(n).select("c_custkey", "total_spent", total.alias("total_rows"))
+    order = [F.col("total_spent").desc_nulls_last(), F.col("c_custkey").asc_nulls_last()]
+    return report.orderBy(*order).limit(n).select("c_custkey", "total_spent", total.alias("total_rows"))
 
 
 PREVIEW_WITH_TOTAL_SQL = (

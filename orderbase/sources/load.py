@@ -1,22 +1,23 @@
 """Typed warehouse tables in a Spark catalog database, and bulk loads into them.
 
-A delivery (``file_name, line_number, line``) is loaded table by table,
-parents first.  Every table's lines pass through the validator of
-:mod:`orderbase.sources.delimited`; valid lines are appended to the typed
-table by position and invalid lines go to a quarantine table beside it, so
-no line is lost and none reaches a table half-parsed.
+Every line of a delivery (``file_name, line_number, line``) passes once through
+the validator of :mod:`orderbase.sources.delimited` and is written with its fields
+and its outcome.  From these parsed lines the typed tables are filled one by one,
+parents first, and invalid lines go to a quarantine table beside them, so no line
+is lost and none reaches a table half-parsed.
 
 Tables are Parquet tables of one database whose location lies below
 the cluster's shared folder, so a lost executor never takes written rows
-with it.  The loads themselves are map-only jobs: a prefix filter on the
-file name (pushed to the Parquet scan), one projection, and an append -- no
-shuffle, whatever the size of the delivery.
+with it.  The loads themselves are map-only jobs: one that parses, and an
+append for each table that copies its own columns -- no shuffle, whatever the
+size of the delivery.
 """
 
 from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,7 @@ from pyspark.sql import types as T
 
 from orderbase.schema import LOAD_ORDER, TableSpec, spec
 from orderbase.session import new_run_dir
-from orderbase.sources.delimited import (
-    LINE_COLUMNS,
-    classify_lines,
-    rejected_lines,
-    table_files,
-    table_of_file,
-    validate_lines,
-    valid_rows,
-)
+from orderbase.sources.delimited import LINE_COLUMNS, table_of_file, valid_rows, validate_lines
 
 QUARANTINE_TABLE = "load_errors"
 
@@ -59,31 +52,59 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def stage_lines(lines: DataFrame, tables=LOAD_ORDER) -> DataFrame:
-    """The delivery written once to the shared folder, one partition ``table_name`` per table.
+def parsed_lines(lines: DataFrame, tables: tuple[TableSpec, ...]) -> DataFrame:
+    """``table_name``, the line, its ``reason`` and its fields, for lines that have their ``table_name``.
+
+    A line fills the columns of its own table; those of the others are NULL.
+    """
+    parts = [
+        validate_lines(lines.where(F.col("table_name") == t.name), t).withColumn("table_name", F.lit(t.name))
+        for t in tables
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def stage_lines(lines: DataFrame, tables: tuple[TableSpec, ...] = LOAD_ORDER) -> DataFrame:
+    """The lines of ``tables`` parsed and written once to the shared folder, split by ``table_name``.
 
-    Each table's load then reads its own lines only.  Raises when the delivery lacks a
-    column or a table's files, so call it before anything is dropped.
+    The delivery is read once: its lines are first written apart by table, so that
+    each table's rules run on its own lines only.  Lines of other files are left out.
     """
     missing = [c for c in LINE_COLUMNS if c not in lines.columns]
     if missing:
         raise ValueError(f"delivery lines lack columns {missing}")
     spark = lines.sparkSession
-    path = new_run_dir(spark, "delivery")
-    lines.select(*LINE_COLUMNS, table_of_file(tables).alias("table_name")).where(
-        F.col("table_name").isNotNull()
-    ).write.partitionBy("table_name").parquet(path)
-    staged = spark.read.schema("file_name string, line_number long, line string, table_name string").parquet(path)
-    held = {r.table_name for r in staged.select("table_name").distinct().collect()}
-    absent = [t.name for t in tables if t.name not in held]
+
+    def written(rows: DataFrame, label: str) -> DataFrame:
+        path = new_run_dir(spark, label)
+        rows.write.partitionBy("table_name").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    named = lines.select(*LINE_COLUMNS, table_of_file(tables).alias("table_name"))
+    return written(parsed_lines(written(named.where("table_name IS NOT NULL"), "delivery"), tables), "parsed-delivery")
+
+
+def line_counts(staged: DataFrame) -> dict[str, int]:
+    """Invalid lines of each table that has lines.  Only these few counts reach the driver."""
+    counts = staged.groupBy("table_name").agg(F.count("reason").alias("invalid")).collect()
+    return {r.table_name: r.invalid for r in counts}
+
+
+def require_files(counts: dict[str, int], tables: tuple[TableSpec, ...] = LOAD_ORDER) -> None:
+    """Raise when the delivery has no files for a table, before anything is dropped."""
+    absent = [t.name for t in tables if t.name not in counts]
     if absent:
         raise ValueError(f"the delivery has no files for {absent}")
-    return staged
 
 
-def lines_of(staged: DataFrame, table: TableSpec) -> DataFrame:
-    """One table's partition of the staged lines."""
-    return staged.where(F.col("table_name") == table.name)
+def rows_of(staged: DataFrame, table: TableSpec) -> DataFrame:
+    """One table's valid rows among the staged lines."""
+    return valid_rows(staged.where(F.col("table_name") == table.name), table)
+
+
+def rejects(staged: DataFrame) -> DataFrame:
+    """The invalid lines among the staged ones, exactly as delivered."""
+    return staged.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -117,9 +138,9 @@ def append_rows(rows: DataFrame, database: str, table: TableSpec) -> None:
     rows.select(*table.column_names).write.insertInto(qualified(database, table.name))
 
 
-def quarantine(validated: DataFrame, database: str, table: TableSpec) -> None:
-    """Append a table's invalid lines to the quarantine table."""
-    rejected_lines(validated, table).write.insertInto(qualified(database, QUARANTINE_TABLE))
+def quarantine(staged: DataFrame, database: str) -> None:
+    """Append the invalid lines to the quarantine table."""
+    rejects(staged).write.insertInto(qualified(database, QUARANTINE_TABLE))
 
 
 @dataclass
@@ -129,40 +150,32 @@ class LoadResult:
     seconds: float
 
 
-def load_table(
-    spark: SparkSession, lines: DataFrame, database: str, table: TableSpec | str
-) -> LoadResult:
-    """Append one table's valid delivered lines and quarantine the rest.
+def stored_count(spark: SparkSession, database: str, table: TableSpec, check_required: bool = False) -> int:
+    """Rows of a stored table.  ``check_required`` raises if one of them lacks a required value."""
+    names = table.required_columns if check_required else []
+    found = spark.table(qualified(database, table.name)).agg(
+        F.count("*").alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in names]
+    ).first()
+    for name in names:
+        if found[name]:
+            raise ValueError(f"{table.name}.{name} is missing in {found[name]} loaded rows")
+    return found.row_count
 
-    ``seconds`` is the wall time of the load (both writes); the row count of
-    the whole table is taken afterwards and is not timed.
-    """
-    table = spec(table) if isinstance(table, str) else table
-    validated = validate_lines(table_files(lines, table.name), table)
+
+def load_staged(staged: DataFrame, database: str, table: TableSpec, check_required: bool = False) -> LoadResult:
+    """Append one table's valid rows, then count the whole table.  ``seconds`` is the time of the append alone."""
     started = time.perf_counter()
-    append_rows(valid_rows(validated, table), database, table)
-    quarantine(validated, database, table)
+    append_rows(rows_of(staged, table), database, table)
     seconds = time.perf_counter() - started
-    count = spark.table(qualified(database, table.name)).count()
-    return LoadResult(table.name, count, seconds)
-
-
-def check_required(spark: SparkSession, database: str, table: TableSpec) -> None:
-    """Raise if a loaded table lacks a required value."""
-    names = table.required_columns
-    missing = spark.table(qualified(database, table.name)).agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in names]
-    ).first()
-    for name in names:
-        if missing[name]:
-            raise ValueError(f"{table.name}.{name} is missing in {missing[name]} loaded rows")
+    return LoadResult(table.name, stored_count(staged.sparkSession, database, table, check_required), seconds)
 
 
-def load_all_tables(
-    spark: SparkSession, staged: DataFrame, database: str, tables=LOAD_ORDER
-) -> list[LoadResult]:
-    """Load every table of a staged delivery in order, parents first."""
-    return [load_table(spark, lines_of(staged, t), database, t) for t in tables]
+def load_table(spark: SparkSession, lines: DataFrame, database: str, table: TableSpec | str) -> LoadResult:
+    """Append one table's valid delivered lines to the table that exists, and quarantine the rest."""
+    table = spec(table) if isinstance(table, str) else table
+    staged = stage_lines(lines, (table,))
+    quarantine(staged, database)
+    return load_staged(staged, database, table)
 
 
 def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
@@ -214,12 +227,11 @@ def refresh_tables(
     across tables; running it again rebuilds every table from scratch.
     """
     staged = stage_lines(lines, tables)
+    require_files(line_counts(staged), tables)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
-    results = load_all_tables(spark, staged, database, tables)
-    for t in tables:
-        check_required(spark, database, t)
-    return results
+    quarantine(staged, database)
+    return [load_staged(staged, database, t, check_required=True) for t in tables]
 
 
 # --------------------------------------------------------------------------
@@ -235,40 +247,6 @@ COPY_RESULT_SCHEMA = T.StructType(
 )
 
 
-def invalid_line_counts(lines: DataFrame, tables=LOAD_ORDER) -> dict[str, int]:
-    """Invalid lines per table, all tables counted in one pass.
-
-    The aggregate has one row per table, so only those few counts reach the
-    driver.
-    """
-    counts = (
-        classify_lines(lines, tables)
-        .groupBy("table_name")
-        .agg(F.count_if(F.col("reason").isNotNull()).alias("invalid"))
-        .collect()
-    )
-    return {r.table_name: r.invalid for r in counts}
-
-
-def copy_table(
-    spark: SparkSession, lines: DataFrame, database: str, table: TableSpec, invalid: int
-) -> tuple[str, bool, int]:
-    """Load one table only when none of its lines is invalid.
-
-    ``invalid`` is the table's count of invalid lines, taken over all of its
-    lines before anything is written; a table with an invalid line is left
-    as it was (empty after a fresh create), never partly loaded, and its
-    invalid lines go to the quarantine.
-    """
-    validated = validate_lines(table_files(lines, table.name), table)
-    if invalid == 0:
-        append_rows(valid_rows(validated, table), database, table)
-    else:
-        quarantine(validated, database, table)
-    count = spark.table(qualified(database, table.name)).count()
-    return table.name, invalid == 0, count
-
-
 def copy_all_or_nothing(
     spark: SparkSession,
     lines: DataFrame,
@@ -278,11 +256,16 @@ def copy_all_or_nothing(
 ) -> DataFrame:
     """Recreate the tables, then copy each table's files all-or-nothing.
 
-    Tables fail independently.  Returns ``table_name, loaded, row_count``.
+    A table with an invalid line stays empty and its invalid lines go to the
+    quarantine.  Tables fail independently.  Returns ``table_name, loaded, row_count``.
     """
     staged = stage_lines(lines, tables)
+    invalid = line_counts(staged)
+    require_files(invalid, tables)
     create_database(spark, database, location)
     create_tables(spark, database, tables)
-    invalid = invalid_line_counts(staged, tables)
-    results = [copy_table(spark, lines_of(staged, t), database, t, invalid.get(t.name, 0)) for t in tables]
+    quarantine(staged, database)
+    results = [
+        (t.name, True, load_staged(staged, database, t).row_count) if not invalid[t.name] else (t.name, False, 0) for t in tables
+    ]
     return spark.createDataFrame(results, COPY_RESULT_SCHEMA)

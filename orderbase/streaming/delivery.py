@@ -1,8 +1,8 @@
 """Continuous loading of delivered lines with Structured Streaming.
 
 New line files (``file_name, line_number, line`` as Parquet) landing in a
-folder are picked up micro-batch by micro-batch.  Each batch is validated
-per table exactly as the bulk load does it; valid rows are appended to the
+folder are picked up micro-batch by micro-batch.  Each batch is parsed once,
+exactly as the bulk load does it; valid rows are appended to the
 table's folder and invalid lines to the quarantine folder.
 
 Exactly once, across restarts: the stream's checkpoint records which input
@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderbase.schema import LOAD_ORDER, TableSpec
 from orderbase.session import path_status
-from orderbase.sources.delimited import rejected_lines, table_files, valid_rows, validate_lines
-from orderbase.sources.load import QUARANTINE_SCHEMA, QUARANTINE_TABLE
+from orderbase.sources.load import QUARANTINE_SCHEMA, QUARANTINE_TABLE, rejects, rows_of, stage_lines
 
 LINES_SCHEMA = T.StructType(
     [
@@ -42,18 +41,10 @@ FILES_PER_BATCH = 1000
 
 def write_batch(batch: DataFrame, batch_id: int, target: str, tables: tuple[TableSpec, ...] = LOAD_ORDER) -> None:
     """Write a batch's valid rows and invalid lines, replacing what an earlier try of it left."""
-    batch.persist()
-    try:
-        for t in tables:
-            validated = validate_lines(table_files(batch, t.name), t)
-            valid_rows(validated, t).write.mode("overwrite").parquet(
-                f"{target}/{t.name}/{BATCH_COLUMN}={batch_id}"
-            )
-            rejected_lines(validated, t).write.mode("overwrite").parquet(
-                f"{target}/{QUARANTINE_TABLE}/{BATCH_COLUMN}={batch_id}/table={t.name}"
-            )
-    finally:
-        batch.unpersist()
+    staged = stage_lines(batch, tables)
+    for t in tables:
+        rows_of(staged, t).write.mode("overwrite").parquet(f"{target}/{t.name}/{BATCH_COLUMN}={batch_id}")
+    rejects(staged).write.mode("overwrite").parquet(f"{target}/{QUARANTINE_TABLE}/{BATCH_COLUMN}={batch_id}")
 
 
 def start_delivery_stream(

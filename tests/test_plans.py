@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data
 from orderbase import jobs
-from orderbase.schema import spec
+from orderbase.schema import LOAD_ORDER, spec
 from orderbase.sources import delimited
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
@@ -156,3 +156,31 @@ def test_key_overlap_does_not_shuffle_the_stored_line_items(spark, folder, capsy
     text = plan_text(key_overlap(delivered, stored, spec("lineitem"), "lineitem"), capsys)
     tree = text.split("\n\n")[0]
     assert "BroadcastHashJoin LeftSemi" in tree
+
+
+def test_a_load_parses_each_line_once(spark, folder, monkeypatch):
+    """All tables of a refresh come from one parse: the written plan splits once per table's own lines."""
+    from orderbase.sources import load
+
+    parsed = []
+    original = load.parsed_lines
+    monkeypatch.setattr(load, "parsed_lines", lambda *a: parsed.append(original(*a)) or parsed[-1])
+    staged = load.stage_lines(jobs.read_lines(spark, folder))
+    assert len(parsed) == 1
+    plan = parsed[0]._jdf.queryExecution().optimizedPlan().toString()
+    scans = re.findall(r"Filter \(isnotnull\(table_name#\d+\) AND \(table_name#\d+ = (\w+)\)\)", plan)
+    assert sorted(scans) == sorted(t.name for t in LOAD_ORDER)
+    assert plan.count("split(") == len(LOAD_ORDER)
+    for df in (load.rejects(staged), *(load.rows_of(staged, t) for t in LOAD_ORDER)):
+        assert "split(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reference_audits_read_each_child_table_once(spark, folder, capsys):
+    text = optimized_text(jobs.check_foreign_key(spark, folder), capsys)
+    assert sum("Relation" in line and "l_orderkey" in line for line in text.splitlines()) == 1
+
+
+def test_the_preview_sums_the_orders_once(spark, folder, capsys):
+    text = plan_text(jobs.preview_with_total(spark, folder), capsys)
+    assert "TakeOrderedAndProject" in text
+    assert "Scan parquet" not in text

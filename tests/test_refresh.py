@@ -51,7 +51,7 @@ def test_a_missing_required_value_fails_the_load(spark):
     load.create_tables(spark, name, (region,))
     load.append_rows(spark.createDataFrame([(None, "EUROPE", "x")], region.struct), name, region)
     with pytest.raises(ValueError, match="r_regionkey is missing in 1"):
-        load.check_required(spark, name, region)
+        load.stored_count(spark, name, region, check_required=True)
 
 
 def test_stream_loads_a_folder_of_files(spark, lines, tmp_path):
