@@ -85,8 +85,8 @@ def conversation_trees(turns: DataFrame) -> DataFrame:
 def format_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     """Format the ``best`` highest-scored branches of every reply tree.
 
-    ``messages`` holds ``tree_id, message_id, parent_id`` (long; ids unique in a tree),
-    ``role, text, score``.  A branch runs from a root to a leaf, and its score is the
+    ``messages`` holds ``tree_id, message_id, parent_id`` (long), ``role, text, score``.
+    Of rows that repeat an id in a tree, the first by these columns in order counts, nulls first.  A branch runs from a root to a leaf, and its score is the
     mean over its messages; null scores count 0, ties go to the smaller leaf id.
     A message whose parent is null or missing is a root.  Null roles and texts are
     empty.  Rows without a tree or message id, and messages whose parents run in a
@@ -94,7 +94,11 @@ def format_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     ``branch_score, formatted, loss_mask`` (spans of assistant texts).
     """
     key = ["tree_id", "message_id"]
-    told = stage(messages.where("tree_id is not null and message_id is not null"), "messages")
+    told = stage(
+        messages.where("tree_id is not null and message_id is not null").groupBy(*key)
+        .agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("first")).select(*key, "first.*"),
+        "messages",
+    )
     nodes = told.select(*key, "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     state = nodes.join(known, ["tree_id", "parent_id"], "left").select(

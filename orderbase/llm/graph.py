@@ -1,8 +1,9 @@
 """Connected components of a link table by alternating star contraction.
 
 Each round rewires links towards the smallest known id.  Rows never exceed the
-number of links plus vertices, and a vertex of very high degree is only ever
-joined with one row (its current minimum), which Spark can split.
+number of links plus vertices.  A vertex of very high degree is only ever joined with
+one row, its current minimum.  The minima are written first: joined with a stored
+table, the links of one vertex may be split over several tasks.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbase.llm.staging import stage
+from orderbase.llm.staging import small, stage
 
 
 def _minimum(links: DataFrame) -> DataFrame:
-    return links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return small(stage(links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "minima"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderbase.llm.graph import connected_components
 from orderbase.llm.minhash import mix64
-from orderbase.llm.staging import stage
+from orderbase.llm.staging import small, stage
 
 #: Eight tables with three neighbours per point miss a pair of cosine 0.93 about twice in 100,000.
 TABLES, POINTS, NEIGHBOURS, SCALE = 8, 2, 3, 0.5
@@ -198,8 +198,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     keyed = stage(all_rows.withColumn("content", F.when(usable, content)), "vectors")
     distinct = stage(
         keyed.where("content is not null").groupBy("content")
-        .agg(F.min_by(F.struct("id", "label", "vector"), "id").alias("first"), F.count("*").alias("copies"))
-        .select("content", "first.*", "copies"),
+        .agg(F.min_by(F.struct(F.col("id").alias("vec_id"), "label", "vector"), "id").alias("first"), F.count("*").alias("copies"))
+        # An id may name several vectors, so each distinct one is known by a number of its own.
+        .select("content", "first.*", "copies", F.monotonically_increasing_id().alias("id")),
         "distinct-vectors",
     )
     filed = stage(distinct.select("id", "label", "vector").mapInArrow(_file, "id long, cell long"), "cells")
@@ -215,9 +216,11 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     groups = stage(groups.union(groups.select(F.col("component").alias("id"), "component").distinct()), "groups")
     inside = groups.join(distinct.select("id", "copies", "vector"), "id")
     counted = compare(inside, "component", _Counted(least), ("id", "n")).groupBy("id").agg(F.sum("n").alias("n"))
+    smallest = groups.join(distinct.select("id", "vec_id"), "id").groupBy("component").agg(F.min("vec_id").alias("smallest"))
+    named = groups.join(small(stage(smallest, "smallest-ids")), "component").select("id", "smallest")
     summary = stage(
-        distinct.select("content", "id", "copies").join(groups, "id", "left").join(counted, "id", "left").select(
-            "content", F.coalesce("component", "id").alias("reached"),
+        distinct.select("content", "id", "vec_id", "copies").join(named, "id", "left").join(counted, "id", "left").select(
+            "content", F.coalesce("smallest", "vec_id").alias("reached"),
             (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("links"),
         ),
         "summary",

@@ -10,7 +10,7 @@
 
 Equal sets are folded to one representative first, so thousands of copies cost
 one row.  Large groups are split into blocks, and every pair of blocks is
-compared in a task of its own.  No pair of documents is ever written as a row:
+compared in a task of its own; very large ones are first split by shared band.  No pair of documents is ever written as a row:
 a block reports each document with the smallest document it is connected to.
 """
 
@@ -201,7 +201,9 @@ def near_duplicates(
         "distinct-sets",
     )
     members = folded.select("id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = stage(
+        members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-bands"
+    )
     groups = connected_components(members.join(hubs, "band").select("id", "hub").where("id > hub"))
     groups = groups.union(groups.select(F.col("component").alias("id"), "component").distinct())
     grouped = stage(
@@ -209,6 +211,17 @@ def near_duplicates(
         .select("id", F.col("component").alias("group"), "n_shingles"),
         "groups",
     )
+    # Texts that share little may still be chained together.  A group so large that its blocks
+    # outnumber the bands is compared band by band instead: each set then travels less often.
+    largest = BLOCK_HASHES * bands
+    chained = small(stage(
+        grouped.groupBy("group").agg(F.sum("n_shingles").alias("held")).where(F.col("held") > largest).select("group"), "chained"
+    ))
+    by_band = (
+        grouped.join(chained, "group", "left_semi").join(members, "id").join(hubs.select("band"), "band", "left_semi")
+        .select("id", F.xxhash64("group", "band").alias("group"), "n_shingles")
+    )
+    grouped = stage(grouped.join(chained, "group", "left_anti").select("id", "group", "n_shingles").union(by_band), "compared")
     sets = (
         bare.join(small(grouped), "id").select("id", "text", "group")
         .mapInArrow(_sets(width), "id long, group long, hashes array<long>")

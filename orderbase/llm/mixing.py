@@ -114,9 +114,14 @@ def _copies(rate: Column, draw: Column, shift: Column, most: int) -> Column:
     return F.least(F.lit(most), F.greatest(F.lit(0), F.floor(rate + F.lit(1.0) - draw + shift))).cast("long")
 
 
-def _draw(doc_id: Column) -> Column:
+def _key() -> Column:
+    """What equal documents share, whatever the partitions, so that reruns agree."""
+    return F.xxhash64(F.lit("mix"), "doc_id", "text").alias("key")
+
+
+def _draw(key: Column) -> Column:
     """A repeatable number in (0, 1] per document."""
-    return (F.pmod(F.xxhash64(F.lit("mix"), doc_id), F.lit(1 << 40)) + 1) * DRAW_STEP
+    return (F.pmod(key, F.lit(1 << 40)) + 1) * DRAW_STEP
 
 
 def plan_mix(
@@ -127,16 +132,18 @@ def plan_mix(
     Returns the sized documents (``doc_id, source, size, tilt, target, ..., copies``) and
     the plan per source.  See ``mixed_sizes`` and ``mix`` for the two uses.
     """
-    sized = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key()), "sizes")
+    # Rows that repeat a document share its draw, and count as often as they occur.
+    units = stage(sized.groupBy("source", "size", "key").agg(F.count("*").alias("n")), "units")
     targets = stage(source_targets(sized, weights, most), "targets")
     classes = stage(
-        sized.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "size-classes"
+        units.where("size > 0").groupBy("source", "size").agg(F.sum("n").alias("n")), "size-classes"
     )
     tilts = _tilts(classes, targets, most).select("source", "tilt")
     plan = targets.join(tilts, targets["source"].eqNullSafe(tilts["source"]), "left").select(
         targets["source"], "source_size", "target", F.coalesce("tilt", F.lit(0.0)).alias("tilt"),
         F.lit(-1.0).alias("low"), F.lit(1.0).alias("high"), F.lit(0.0).alias("shift"),
-        F.array().cast("array<struct<doc_id:bigint,change:bigint>>").alias("changes"),
+        F.array().cast("array<struct<key:bigint,change:bigint>>").alias("changes"),
     )
     plan = stage(plan, "plan")
     kept = ("source_size", "target", "tilt")
@@ -146,10 +153,10 @@ def plan_mix(
     while open_sources:
         width = (F.col("high") - F.col("low")) / GRID
         taken = F.array(*[
-            F.sum(F.col("size") * _copies(F.col("rate"), F.col("draw"), F.col("low") + width * k, most))
+            F.sum(F.col("n") * F.col("size") * _copies(F.col("rate"), F.col("draw"), F.col("low") + width * k, most))
             for k in range(GRID)
         ])
-        sums = _planned(sized, plan, most).groupBy("source").agg(
+        sums = _planned(units, plan, most).groupBy("source").agg(
             *[F.first(c).alias(c) for c in (*kept, "low", "high", "changes")], taken.alias("taken"),
             F.coalesce(F.avg(F.when(F.col("size") > 0, F.col("size"))), F.lit(0.0)).alias("usual"),
         )
@@ -168,10 +175,10 @@ def plan_mix(
     # What is left is about one document at most: add or drop a copy of the one that fits best.
     for _ in range(CORRECTIONS):
         change = F.signum("rest").cast("long")
-        after = F.col("rest") - change * F.col("size")
+        after = F.col("rest") - change * F.col("size") * F.col("n")
         fits = (F.col("copies") + change).between(0, most) & (F.abs(after) < F.abs("rest"))
-        choice = F.struct(F.abs(after).alias("by"), F.struct("doc_id", change.alias("change")).alias("found"), after.alias("rest"))
-        best = _planned(sized, plan, most).groupBy("source").agg(
+        choice = F.struct(F.abs(after).alias("by"), F.struct("key", change.alias("change")).alias("found"), after.alias("rest"))
+        best = _planned(units, plan, most).groupBy("source").agg(
             *[F.first(c).alias(c) for c in (*kept, "shift", "changes")], F.first("rest").alias("before"),
             F.min(F.when(fits, choice)).alias("best"),
         )
@@ -188,17 +195,17 @@ def plan_mix(
 
 
 def _planned(sized: DataFrame, plan: DataFrame, most: int) -> DataFrame:
-    """``sized`` (``doc_id, source, size``) with its source's plan and ``rate, draw, copies``."""
+    """``sized`` (``key, source, size``) with its source's plan and ``rate, draw, copies``."""
     of = plan.withColumnRenamed("source", "plan_source")
     changed = F.aggregate(
-        F.filter("changes", lambda x: x["doc_id"] == F.col("doc_id")), F.lit(0).cast("long"),
+        F.filter("changes", lambda x: x["key"] == F.col("key")), F.lit(0).cast("long"),
         lambda total, x: total + x["change"],
     )
     whole = _copies(F.col("rate"), F.col("draw"), F.col("shift"), most)
     return (
         sized.join(of, F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
         .withColumn("rate", _rate(F.col("tilt"), F.col("size"), most))
-        .withColumn("draw", _draw(F.col("doc_id")))
+        .withColumn("draw", _draw(F.col("key")))
         .withColumn("copies", F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(most), whole + changed))).otherwise(0))
     )
 
@@ -209,7 +216,7 @@ def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     ``docs`` needs an integer ``doc_id``, ``source`` and ``text``.  Returns one row per
     input row: ``doc_id, source, size, source_size, target, copies, taken``, where
     ``taken`` is ``copies * size``.  Null and empty texts have size 0 and are not taken.
-    A null source is a source of its own.  Rows that repeat an id share one decision.
+    A null source is a source of its own.  Rows equal in id and text are used equally often.
     """
     sized, plan = plan_mix(docs, weights, most)
     return _planned(sized, plan, most).select(
@@ -222,7 +229,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -
     """The mixed corpus: each row of ``docs`` as often as the mix uses it, with its columns."""
     _, plan = plan_mix(docs, weights, most)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    keyed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row)
+    keyed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key(), row)
     repeated = _planned(keyed, plan, most).where("copies > 0").select(
         "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -78,11 +79,23 @@ def load_encoding(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def token_ids(encoding, text: str | None) -> np.ndarray:
-    """Ids of the whole text, followed by the end id."""
-    ids = encoding.encode(text or "", allowed_special="all")
-    ids.append(END)
-    return np.array(ids, np.int32)
+def load_encoder(folder: str) -> Callable[[str | None], np.ndarray]:
+    """A function that gives the ids of a whole text, followed by the end id."""
+    encoding = load_encoding(folder)
+
+    def token_ids(text: str | None) -> np.ndarray:
+        try:
+            ids = encoding.encode(text or "", allowed_special="all")
+        except ValueError:
+            # The pattern runs out of stack on about a million blanks in a row.  The same
+            # vocabulary in the other library has no such limit, but is several times slower.
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+            ids = slow.encode(text, add_special_tokens=False).ids
+        return np.array([*ids, END], np.int32)
+
+    return token_ids
 
 
 def _cutter(folder: str, length: int):
@@ -93,7 +106,7 @@ def _cutter(folder: str, length: int):
     names = ["sequence_id", "input_ids", "pieces"]
 
     def run(batches):
-        encoding = load_encoding(folder)
+        token_ids = load_encoder(folder)
         number = TaskContext.get().partitionId() << 40
         held, filled, pieces = [], 0, []
         ready: list[tuple] = []
@@ -107,7 +120,7 @@ def _cutter(folder: str, length: int):
 
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids, start = token_ids(encoding, text), 0
+                ids, start = token_ids(text), 0
                 while start < len(ids):
                     part = ids[start : start + length - filled]
                     pieces.append({"doc_id": doc_id, "start": start, "offset": filled,

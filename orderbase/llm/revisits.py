@@ -48,7 +48,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Resolve every revisit among ``captures`` to the response it repeats.
 
     ``captures`` holds ``record_id long, url string, captured_at`` (any orderable type),
-    ``kind`` ("response" or "revisit"), ``headers map<string,string>, body``.  Ids are unique.
+    ``kind`` ("response" or "revisit"), ``headers map<string,string>, body``.  Rows that repeat
+    an id are captures of their own.
     A response counts as earlier up to the revisit's own time; of several at one time the
     largest id is the latest.  ETags (without their weak mark) must agree if both have
     one, else Last-Modified dates if both have one.  Returns a row per revisit:
@@ -57,14 +58,19 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     response id and a body, others keep their own headers.  Rows with a null url, id or
     time, or another kind, take no part, except that revisits among them have "no response".
     """
-    lowered = captures.withColumn("headers", _lower_names(F.col("headers")))
+    # Written with a number for each capture, so that repeated and missing ids stay apart.
+    lowered = stage(
+        captures.select("record_id", "url", "captured_at", "kind", _lower_names(F.col("headers")).alias("headers"), "body")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "numbered-captures",
+    )
     tag = F.regexp_replace(F.col("headers")["etag"], "^W/", "")
     response = F.struct(
-        "captured_at", "record_id", tag.alias("etag"), F.col("headers")["last-modified"].alias("modified")
+        "captured_at", "record_id", "row", tag.alias("etag"), F.col("headers")["last-modified"].alias("modified")
     )
     is_revisit = F.col("kind") == "revisit"
     narrow = lowered.where(F.col("kind").isin("response", "revisit")).select(
-        "record_id", F.coalesce(canonical_url(F.col("url")), F.concat(F.lit(" "), F.coalesce(F.col("record_id").cast("string"), F.lit("")))).alias("page"),
+        "record_id", "row", F.coalesce(canonical_url(F.col("url")), F.concat(F.lit(" "), F.col("row").cast("string"))).alias("page"),
         "captured_at", is_revisit.alias("revisit"), tag.alias("etag"),
         F.col("headers")["last-modified"].alias("modified"),
         F.when(~is_revisit & F.col("record_id").isNotNull() & F.col("captured_at").isNotNull(), response).alias("response"),
@@ -84,18 +90,18 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     outcome = F.when(F.col("found").isNull(), "no response").when(agree, "resolved").otherwise("changed")
     links = stage(
         matched.withColumn("outcome", outcome).select(
-            "record_id", "outcome", F.when(F.col("outcome") == "resolved", F.col("found.record_id")).alias("response_id")
+            "row", "record_id", "outcome", F.when(F.col("outcome") == "resolved", F.col("found.record_id")).alias("response_id"),
+            F.when(F.col("outcome") == "resolved", F.col("found.row")).alias("response_row"),
         ),
         "revisits",
     )
-    own = lowered.where(is_revisit).select("record_id", F.col("headers").alias("new"))
+    own = lowered.where(is_revisit).select("row", F.col("headers").alias("new"))
     stored = lowered.where("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), F.col("headers").alias("old"), "body"
+        F.col("row").alias("response_row"), F.col("headers").alias("old"), "body"
     )
     fresh = F.map_filter("new", lambda name, _: ~name.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("old", lambda name, _: ~F.array_contains(F.map_keys(fresh), name)), fresh)
     return (
-        links.join(own, links["record_id"].eqNullSafe(own["record_id"])).drop(own["record_id"])
-        .join(stored, "response_id", "left")
+        links.join(own, "row").join(stored, "response_row", "left")
         .select("record_id", "response_id", "outcome", F.coalesce(merged, "new").alias("headers"), "body")
     )

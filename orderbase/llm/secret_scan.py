@@ -184,7 +184,7 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Every row is kept, also repeated ones and those with null ids or texts.  A column
     of that name in ``docs`` is replaced.
     """
-    found = small(stage(find_secrets(docs, rules), "secrets"))
+    found = small(stage(find_secrets(docs, rules), "secrets"), F.size("spans"))
     plain = docs.drop("secret_spans")
     joined = plain.join(
         found.select(F.col("key").alias("secret_key"), F.col("spans").alias("secret_spans")),

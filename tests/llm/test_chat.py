@@ -44,6 +44,11 @@ def test_best_branch_of_a_tree(spark):
     assert three[1, 2] == ["q", "bad", "hm"] and three[1, 3] == ["stray"]
 
 
+def test_repeated_messages_count_once(spark):
+    rows = [(1, i, i - 1, "user", str(i), 1.0) for i in range(1, 6)] * 2 + [(1, 3, 2, "user", "other text", 1.0)]
+    assert branches(spark, rows) == {(1, 1): ["1", "2", "3", "4", "5"]}
+
+
 def test_long_chain_and_empty_table(spark):
     chain = [(1, i, i - 1, "user", str(i), 0.0) for i in range(1, 301)]
     assert branches(spark, chain) == {(1, 1): [str(i) for i in range(1, 301)]}

@@ -59,6 +59,16 @@ def test_components_match_brute_force(spark, monkeypatch, width):
     assert near_duplicates(docs.limit(0), width=width).count() == 0
 
 
+def test_texts_chained_by_shared_words_are_compared_by_band(spark, monkeypatch):
+    """Made-up texts share half their words, so chance bands chain them; a few have an edited copy."""
+    monkeypatch.setattr("orderbase.llm.minhash.BLOCK_HASHES", 300)
+    rng, notice = random.Random(7), [f"n{i}" for i in range(60)]
+    rows = [(i, " ".join([*notice, *(f"w{rng.randrange(10**6)}" for _ in range(60))])) for i in range(250)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(0, 250, 25)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1)
+    assert {tuple(r) for r in found.collect()} == brute(rows, 1)
+
+
 def test_whole_table(spark):
     docs = spark.read.parquet(data("sf0.001") + "/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]

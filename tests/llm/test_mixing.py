@@ -66,3 +66,12 @@ def test_a_large_source_cut_to_a_few_percent_meets_its_target(spark):
     sums = mixed_sizes(docs, weights=(30, 1)).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"))
     for r in sums.collect():
         assert abs(r.taken - r.target) <= 12, r
+
+
+def test_rows_without_an_id_meet_the_target(spark):
+    rows = [(None, "a", f"text {i} " + "w " * (i % 9)) for i in range(400)] + [(i % 50, "b", f"{i % 80} w w") for i in range(400)]
+    found = mixed_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 3)).collect()
+    assert len(found) == len(rows)
+    for source in "ab":
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 12

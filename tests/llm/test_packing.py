@@ -6,7 +6,7 @@ import numpy as np
 from conftest import data
 from tokenizers import Tokenizer
 
-from orderbase.llm.packing import hilbert_keys, pack
+from orderbase.llm.packing import hilbert_keys, load_encoder, pack
 
 
 def rebuilt(packed):
@@ -40,6 +40,13 @@ def test_documents_come_back_whole(spark):
     assert sum(n > 0 for n in short) <= 8
 
 
+def test_very_long_blanks_give_the_ids_of_the_other_library():
+    folder = os.environ["TOKENIZER_DIR"]
+    token_ids, tokenizer = load_encoder(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000 + "x", "a" + "\n" * 2_000_000):
+        assert token_ids(text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "doc_id long, text string")
     packed = pack(docs, os.environ["TOKENIZER_DIR"])

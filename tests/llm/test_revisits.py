@@ -48,3 +48,12 @@ def test_headers_and_odd_rows(spark):
     assert found[2].body == "hello"
     assert {i: r.outcome for i, r in found.items()} == {2: "resolved", 3: "no response", 4: "no response"}
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    tag = {"ETag": "1"}
+    rows = [(1, "a.org", 1, "response", tag, "x")] * 2 + [(2, "a.org", 2, "revisit", tag, None)] * 2
+    rows += [(None, "a.org", 3, "revisit", tag, None)] * 4 + [(None, None, 3, "revisit", tag, None)] * 2
+    found = sorted(str(tuple(r)[:3]) + str(r.body) for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect())
+    expected = ["(2, 1, 'resolved')x"] * 2 + ["(None, 1, 'resolved')x"] * 4 + ["(None, None, 'no response')None"] * 2
+    assert found == sorted(expected)

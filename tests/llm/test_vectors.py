@@ -109,3 +109,10 @@ def test_repeated_query_rows_and_several_vectors_of_one_id(spark, monkeypatch):
     queries = [(50, [0], [1])] * 3 + [(60, [0], [1]), (60, [1], [1]), (60, [1], [2])]
     found = {tuple(r) for r in topk.top_k(spark.createDataFrame(queries, SPARSE), candidates, 3).collect()}
     assert found == {(50, 1, 5, 5), (50, 2, 4, 4), (50, 3, 3, 3), (60, 1, 1, 18), (60, 2, 2, 16), (60, 3, 3, 14)}
+
+
+def test_one_id_for_vectors_of_two_labels(spark):
+    """Made-up vectors: id 1 names one under each label, and id 5 repeats a row."""
+    rows = [(1, 0, [1.0, 0.0]), (2, 0, [1.0, 0.1]), (1, 1, [0.0, 1.0]), (3, 1, [0.1, 1.0]), (5, 2, [1.0, 1.0]), (5, 2, [1.0, 1.0])]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, label long, embedding array<double>")).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (5, 1, 5), (5, 1, 5)]
