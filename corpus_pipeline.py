@@ -21,26 +21,32 @@ from orderbase.llm.staging import small, stage
 LEAST_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not among ``ids``; rows without an id stay."""
-    return docs.join(small(stage(ids.distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc`` for every row, whatever its id; written, so that every row keeps its number."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` but for the ``rows``."""
+    return numbered.join(small(stage(rows, "dropped")), "row", "left_anti").select("doc.*")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
-    scores = quality.quality_scores(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    best = scores.groupBy("doc_id").agg(F.max("score").alias("score"))
-    return _without(docs, best.where(F.col("score") < LEAST_QUALITY).select("doc_id"))
+    numbered = _numbered(docs)
+    labels = table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    ids = numbered.select("row", F.col("doc.doc_id").alias("doc_id"))
+    scores = quality.quality_scores(
+        numbered.select(F.col("row").alias("doc_id"), "doc.text"), labels.join(ids, "doc_id").select(F.col("row").alias("doc_id"), "label")
+    )
+    return _without(numbered, scores.where(F.col("score") < LEAST_QUALITY).select(F.col("doc_id").alias("row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 % of its five-word shingles, whatever the ids."""
-    # Written, so that every row keeps its number.
-    numbered = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    numbered = _numbered(docs)
     found = minhash.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
-    copies = small(stage(found.where("not kept").select(F.col("doc_id").alias("row")), "dropped"))
-    return numbered.join(copies, "row", "left_anti").select("doc.*")
+    return _without(numbered, found.where("not kept").select(F.col("doc_id").alias("row")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
