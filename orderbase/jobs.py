@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbase.operators import audit, relational
-from orderbase.plans import increments, merge, refresh, repair, reports
+from orderbase.operators import audit, profile, relational
+from orderbase.plans import allocation, behaviour, history, increments, merge, refresh, repair, reports
 from orderbase.schema import LOAD_ORDER, ORDERS
 from orderbase.session import new_database_name, new_run_dir, path_status
 from orderbase.sources import delimited, load
@@ -73,6 +73,18 @@ def cheapest_supplier_by_region(spark: SparkSession, base: str) -> DataFrame:
     return reports.cheapest_supplier_by_region(_wh(spark, base, ["partsupp", "supplier", "nation", "region"]))
 
 
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return behaviour.customer_cohorts(_wh(spark, base, ["customer", "orders"]))
+
+
+def suppliers_delaying_orders(spark: SparkSession, base: str) -> DataFrame:
+    return behaviour.suppliers_delaying_orders(_wh(spark, base, ["lineitem"]))
+
+
+def allocate_stock(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.allocate_stock(_wh(spark, base, ["lineitem", "partsupp"]))
+
+
 # Relational operators ------------------------------------------------------
 
 
@@ -175,6 +187,10 @@ def audit_all_tables(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_tables(read_warehouse(spark, base))
 
 
+def profile_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    return profile.profile_warehouse(read_warehouse(spark, base))
+
+
 # Delivered files --------------------------------------------------------
 
 LINES_TABLE = "tbl_lines"
@@ -315,6 +331,21 @@ def merge_delivery(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def merge_and_report(spark: SparkSession, base: str) -> DataFrame:
+    """Merge two deliveries in turn into new copies of the warehouse; the reports before and after each."""
+    places = [_fresh_database(spark, "merge") for _ in range(2)]
+    deliveries = [read_lines(spark, base), read_lines(spark, base, NEXT_LINES_TABLE)]
+    names, locations = zip(*places, strict=True)
+    return merge.merge_and_report(spark, read_warehouse(spark, base), deliveries, names, locations)
+
+
+def keep_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each warehouse row over two deliveries."""
+    database, location = _fresh_database(spark, "history")
+    deliveries = [read_lines(spark, base), read_lines(spark, base, NEXT_LINES_TABLE)]
+    return history.keep_history(spark, read_warehouse(spark, base), deliveries, database, location)
+
+
 def repair_warehouse(spark: SparkSession, base: str) -> DataFrame:
     """Split the warehouse into clean tables and rows set aside; the counts per table."""
     database, location = _fresh_database(spark, "repair")
