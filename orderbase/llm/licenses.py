@@ -143,7 +143,23 @@ def _known() -> dict[str, tuple[str, ...]]:
             short, full = f"CC {terms} {version}", f"Creative Commons {title} {version}"
             known[f"CC-{terms}-{version}"] = (f"Licensed under {short}.", re.sub(r"\W", " ", short.lower()))
             known[f"CC-{terms}-{version} title"] = (f"Licensed under a {full}", re.sub(r"\W", " ", full.lower()))
-    return known
+    return known | _marks([name for name in known if re.fullmatch(r"[A-Z0-9][\w.-]*\d|MIT|ISC|Unlicense|BSD-.-Clause", name)])
+
+
+def _marks(licenses: list[str]) -> dict[str, tuple[str, ...]]:
+    """Identifiers, titles and short names, which must stand unbroken."""
+    marks = {f"{name} identifier": f"SPDX-License-Identifier: {name}" for name in [*licenses, "0BSD"]}
+    marks |= {
+        "MIT name": "MIT License", "ISC name": "ISC License", "Apache-2.0 title": "Apache License Version 2.0",
+        "GPL-2.0 title": "GNU General Public License Version 2", "GPL-3.0 title": "GNU General Public License Version 3",
+        "LGPL-2.1 title": "GNU Lesser General Public License Version 2.1",
+        "LGPL-3.0 title": "GNU Lesser General Public License Version 3",
+        "AGPL-3.0 title": "GNU Affero General Public License Version 3",
+    }
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+        kind, version = name.removesuffix(".0").split("-")
+        marks |= {f"{name} name": f"GNU {kind} v{version}", f"{name} short name": f"{kind}v{version}"}
+    return {name: (mark, " ".join(re.split(r"\W+", mark.lower()))) for name, mark in marks.items()}
 
 
 #: Standard license notices and grants, by SPDX identifier.

@@ -60,3 +60,21 @@ def test_related_licenses_are_told_apart(spark):
 def test_short_notices_are_found_with_a_word_missing_or_added(spark):
     texts = ["Released under MIT License", "A license: Released under old MIT License", "Released under the MIT", "the MIT"]
     assert [f[:3] for f in scan(spark, list(enumerate(texts)))] == [(0, "MIT", 0.8), (1, "MIT", 0.8), (2, "MIT", 0.8)]
+
+
+def test_identifiers_titles_and_short_names(spark):
+    texts = {
+        "MIT License\n\nCopyright (c) somebody": "MIT name",
+        "# SPDX-License-Identifier: MIT": "MIT identifier",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0 identifier",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause identifier",
+        "It is under the GNU GPL v3, so": "GPL-3.0 name",
+        "(GPLv2)": "GPL-2.0 short name",
+        "Apache License\n  Version 2.0, January 2004": "Apache-2.0 title",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "GPL-3.0 title",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3": "LGPL-3.0 title",
+        "not the BSD License": None,
+        "SPDX-License-Identifier: Other": None,
+    }
+    found = {f[0]: f[1] for f in scan(spark, list(enumerate(texts)))}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
