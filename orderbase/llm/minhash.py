@@ -4,9 +4,12 @@
    fast similarity sketching: rounds of hashed bin placement run until every
    coordinate is filled, so the sketch concentrates like independent MinHash at
    a cost close to one hash per shingle.
-2. Coordinates are banded.  Documents sharing a band are candidates.
-3. Candidates gather in groups (connected through bands), and each group is
-   compared on the full shingle sets, so reported links are exact.
+2. Coordinates are banded.  Documents sharing a band are candidates, and their
+   sketches are compared: first with the smallest document of the band, then, for
+   those unlike it, with all others there.
+3. Documents with similar sketches gather in groups, and each group is compared on the
+   full shingle sets, so reported links are exact.  Texts that only share passages
+   form no group.
 
 Equal sets are folded to one representative first, so thousands of copies cost
 one row.  Large groups are split into blocks, and every pair of blocks is
@@ -16,10 +19,12 @@ a block reports each document with the smallest document it is connected to.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbase.llm.graph import connected_components
@@ -29,6 +34,8 @@ from orderbase.llm.staging import small, stage
 BANDS, ROWS = 40, 5
 #: Shingle hashes that one side of a block comparison holds at most, on average (16 MB).
 BLOCK_HASHES = 2_000_000
+#: Sketches that one side of a block comparison holds on average.
+BLOCK_SKETCHES = 4096
 _ROUND_BITS, _VALUE_BITS = 15, 48
 
 
@@ -89,17 +96,19 @@ def _sketches(width: int, bands: int, rows: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                size, print_a, print_b, keys = [], [], [], []
+                size, print_a, print_b, keys, marks = [], [], [], [], []
                 for text in part.column(1).to_pylist():
                     h = shingle_set(text, width)
                     size.append(len(h))
                     print_a.append(int(np.bitwise_xor.reduce(mix64(h)).view(np.int64)) if len(h) else 0)
                     print_b.append(int(h.sum(dtype=np.uint64).view(np.int64)) if len(h) else 0)
-                    keys.append(band_keys(sketch(h, bands * rows), bands, rows) if len(h) else None)
+                    coordinates = sketch(h, bands * rows) if len(h) else None
+                    keys.append(band_keys(coordinates, bands, rows) if len(h) else None)
+                    marks.append(coordinates.astype(np.uint8).tobytes() if len(h) else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(size, pa.int64()), pa.array(print_a, pa.int64()),
-                     pa.array(print_b, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "print_a", "print_b", "bands"],
+                     pa.array(print_b, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                    ["id", "n_shingles", "print_a", "print_b", "bands", "marks"],
                 )
 
     return run
@@ -119,11 +128,28 @@ def _sets(width: int):
     return run
 
 
+def _reached(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of the ascending ``ids`` the smallest one it reaches.
+
+    ``linked(at, left)`` picks from the places ``left`` those linked to place ``at``.  A
+    search compares each document only with those no search has reached yet.
+    """
+    reached, left = ids.copy(), np.arange(len(ids))
+    while len(left):
+        root, queue, left = left[0], [left[0]], left[1:]
+        while queue and len(left):
+            found = linked(queue.pop(), left)
+            if len(found):
+                reached[found] = ids[root]
+                queue.extend(found.tolist())
+                left = np.setdiff1d(left, found, assume_unique=True)
+    return reached
+
+
 def linked_to_smallest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each document the smallest id it reaches through links among ``sets``.
 
-    Two sets are linked if 100 * intersection >= percent * union.  A breadth-first
-    search compares each document only with those no search has reached yet.
+    Two sets are linked if 100 * intersection >= percent * union.
     """
     order = np.argsort(ids)
     flat = np.concatenate([sets[i] for i in order])
@@ -131,35 +157,62 @@ def linked_to_smallest(ids: np.ndarray, sets: list[np.ndarray], percent: int) ->
     words, flat = np.unique(flat, return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(size)])
     present = np.zeros(len(words), np.int64)
-    reached = np.empty(len(ids), np.int64)
-    left = np.arange(len(ids))
-    while len(left):
-        root, queue, left = left[0], [left[0]], left[1:]
-        reached[root] = ids[order[root]]
-        while queue and len(left):
-            at = queue.pop()
-            own = flat[starts[at] : starts[at + 1]]
-            # Sets that differ too much in size cannot be linked, whatever they hold.
-            low, high = np.minimum(size[left], size[at]), np.maximum(size[left], size[at])
-            near = left[100 * low >= percent * high]
-            if not len(near):
-                continue
-            present[own] = 1
-            spans = np.repeat(starts[near] - np.concatenate([[0], np.cumsum(size[near])[:-1]]), size[near])
-            shared = np.add.reduceat(
-                present[flat[np.arange(size[near].sum()) + spans]],
-                np.concatenate([[0], np.cumsum(size[near])[:-1]]),
-            )
-            present[own] = 0
-            found = near[100 * shared >= percent * (size[near] + size[at] - shared)]
-            reached[found] = ids[order[root]]
-            queue.extend(found.tolist())
-            left = np.setdiff1d(left, found, assume_unique=True)
+
+    def linked(at: int, left: np.ndarray) -> np.ndarray:
+        own = flat[starts[at] : starts[at + 1]]
+        # Sets that differ too much in size cannot be linked, whatever they hold.
+        low, high = np.minimum(size[left], size[at]), np.maximum(size[left], size[at])
+        near = left[100 * low >= percent * high]
+        if not len(near):
+            return near
+        present[own] = 1
+        begins = np.concatenate([[0], np.cumsum(size[near])[:-1]])
+        spans = np.repeat(starts[near] - begins, size[near])
+        shared = np.add.reduceat(present[flat[np.arange(size[near].sum()) + spans]], begins)
+        present[own] = 0
+        return near[100 * shared >= percent * (size[near] + size[at] - shared)]
+
     out = np.empty(len(ids), np.int64)
-    out[order] = reached
+    out[order] = _reached(ids[order], linked)
     return out
 
 
+def least_matches(size: int, percent: int) -> float:
+    """Equal coordinates that the sketches of two linked sets have: six standard deviations below the mean."""
+    share = percent / 100
+    return size * share - 6 * (size * share * (1 - share)) ** 0.5
+
+
+def _coordinates(marks) -> np.ndarray:
+    return np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)
+
+
+def _alike(least: float):
+    """Whether the sketches of a document and of the first one in its band are similar."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                same = (_coordinates(batch.column(2)) == _coordinates(batch.column(3))).sum(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(same >= least)], ["id", "hub", "alike"]
+                )
+
+    return run
+
+
+def _similar_sketches(least: float):
+    """Each document with the smallest one it reaches through similar sketches."""
+
+    def run(table):
+        table = table.sort_by("id")
+        ids, marks = table.column("id").to_numpy(), _coordinates(table.column("marks"))
+        reached = _reached(ids, lambda at, left: left[(marks[left] == marks[at]).sum(axis=1) >= least])
+        return pa.table({"id": ids, "smallest": reached})
+
+    return run
+
+
 def _compare(percent: int):
     def run(table):
         ids = table.column("id").to_numpy()
@@ -172,6 +225,46 @@ def _compare(percent: int):
     return run
 
 
+def similar_groups(sketches: DataFrame, members: DataFrame, hubs: DataFrame, least: float) -> DataFrame:
+    """``id, component`` of documents connected by bands they share and at least ``least`` equal coordinates.
+
+    ``sketches`` has ``id, marks``; ``members`` has ``id, band``; and ``hubs`` the smallest
+    document and the number of documents of each shared band: ``band, hub, n``.
+    """
+    met = stage(members.join(hubs, "band").where("id > hub"), "shared-members")
+    first = sketches.select(F.col("id").alias("hub"), F.col("marks").alias("first_marks"))
+    compared = stage(
+        met.select("id", "hub").distinct().join(sketches, "id").join(first, "hub")
+        .select("id", "hub", "marks", "first_marks").mapInArrow(_alike(least), "id long, hub long, alike boolean"),
+        "compared-sketches",
+    )
+    # Whoever is unlike the first document of a band may still be like any other there.  These
+    # are dealt into blocks that each meet every block of the band's documents.
+    unlike = stage(
+        met.where("n > 2").join(compared.where("not alike"), ["id", "hub"], "left_semi").select("band", "id", "n"), "unlike-first"
+    )
+    blocks = small(stage(
+        unlike.groupBy("band").agg(
+            F.ceil(F.count("*") / F.lit(BLOCK_SKETCHES)).cast("int").alias("sides"),
+            F.ceil(F.max("n") / F.lit(BLOCK_SKETCHES)).cast("int").alias("others"),
+        ), "bands-to-compare",
+    ))
+
+    def own(blocks_: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks_)).cast("int")
+
+    def each(blocks_: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks_) - 1))
+
+    dealt = (
+        unlike.join(blocks, "band").select("id", "band", own("sides").alias("a"), each("others").alias("b"))
+        .union(members.join(blocks, "band").select("id", "band", each("sides").alias("a"), own("others").alias("b")))
+        .distinct()
+    )
+    links = dealt.join(sketches, "id").groupBy("band", "a", "b").applyInArrow(_similar_sketches(least), "id long, smallest long")
+    return connected_components(compared.where("alike").select("id", "hub").union(links.where("id <> smallest")))
+
+
 def near_duplicates(
     docs: DataFrame, *, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -189,29 +282,29 @@ def near_duplicates(
     sketched = stage(
         bare.mapInArrow(
             _sketches(width, bands, rows),
-            "id long, n_shingles long, print_a long, print_b long, bands array<long>",
+            "id long, n_shingles long, print_a long, print_b long, bands array<long>, marks binary",
         ),
         "sketches",
     )
     content = ["n_shingles", "print_a", "print_b"]
     folded = stage(
         sketched.where("n_shingles > 0").groupBy(*content)
-        .agg(F.min_by(F.struct("id", "bands"), "id").alias("first"))
+        .agg(F.min_by(F.struct("id", "bands", "marks"), "id").alias("first"))
         .select(*content, "first.*"),
         "distinct-sets",
     )
     members = folded.select("id", F.explode("bands").alias("band"))
     hubs = stage(
-        members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-bands"
+        members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1"), "shared-bands"
     )
-    groups = connected_components(members.join(hubs, "band").select("id", "hub").where("id > hub"))
+    groups = similar_groups(folded.select("id", "marks"), members, hubs, least_matches(bands * rows, percent))
     groups = groups.union(groups.select(F.col("component").alias("id"), "component").distinct())
     grouped = stage(
         groups.join(folded.select("id", "n_shingles"), "id")
         .select("id", F.col("component").alias("group"), "n_shingles"),
         "groups",
     )
-    # Texts that share little may still be chained together.  A group so large that its blocks
+    # Many texts, each like the next, may be chained together.  A group so large that its blocks
     # outnumber the bands is compared band by band instead: each set then travels less often.
     largest = BLOCK_HASHES * bands
     chained = small(stage(
@@ -243,7 +336,7 @@ def near_duplicates(
     first = folded.join(labels, "id", "left").select(
         *content, F.coalesce("component", "id").alias("reached")
     )
-    result = sketched.drop("bands").join(stage(first, "labels"), content, "left").select(
+    result = sketched.drop("bands", "marks").join(stage(first, "labels"), content, "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("reached", "id").alias("component_id")
     )
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))

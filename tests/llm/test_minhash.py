@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from conftest import data
 
+from orderbase.llm import minhash
 from orderbase.llm.graph import connected_components
-from orderbase.llm.minhash import near_duplicates, sketch
+from orderbase.llm.minhash import near_duplicates, similar_groups, sketch
 
 
 def shingles(text, width):
@@ -90,3 +91,22 @@ def test_connected_components(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = {i: 1 for i in range(2, 41)} | {60: 50, 61: 50, 70: 50}
     assert {r.id: r.component for r in found} == expected and len(found) == len(expected)
+
+
+def test_texts_sharing_half_their_words_form_no_group(spark, monkeypatch):
+    """Made-up texts share half their words and many bands by chance; only edited copies are compared in full."""
+    compared = []
+
+    def groups(*args):
+        compared.append(similar_groups(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(minhash, "similar_groups", groups)
+    monkeypatch.setattr(minhash, "BLOCK_SKETCHES", 3)
+    rng, notice = random.Random(9), [f"n{i}" for i in range(60)]
+    rows = [(i, " ".join([*notice, *(f"w{rng.randrange(10**6)}" for _ in range(60))])) for i in range(2000)]
+    rows += [(5000 + i, f"{rows[i][1]} end{i}") for i in range(0, 2000, 100)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).where("not kept").collect()
+    pairs = {(5000 + i, i) for i in range(0, 2000, 100)}
+    assert {(r.doc_id, r.component_id) for r in found} == pairs
+    assert {tuple(r) for r in compared[0].collect()} == pairs
