@@ -70,5 +70,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_stage_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for an intermediate table, which is of no use once the application has ended.
+
+    All those of an application lie in ``stages-<application id>`` below the shared folder.
+    """
+    return new_run_dir(spark, f"stages-{spark.sparkContext.applicationId}/{label}")
+
+
 def new_database_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderbase.schema import LOAD_ORDER, TableSpec, spec
-from orderbase.session import new_run_dir
+from orderbase.session import new_stage_dir
 from orderbase.sources.delimited import LINE_COLUMNS, table_of_file, valid_rows, validate_lines
 
 QUARANTINE_TABLE = "load_errors"
@@ -76,7 +76,7 @@ def stage_lines(lines: DataFrame, tables: tuple[TableSpec, ...] = LOAD_ORDER) ->
     spark = lines.sparkSession
 
     def written(rows: DataFrame, label: str) -> DataFrame:
-        path = new_run_dir(spark, label)
+        path = new_stage_dir(spark, label)
         rows.write.partitionBy("table_name").parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 

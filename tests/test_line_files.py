@@ -11,6 +11,7 @@ from conftest import data
 from orderbase import jobs
 from orderbase.plans import refresh
 from orderbase.schema import LOAD_ORDER
+from orderbase.session import new_stage_dir, shared_dir
 from orderbase.sources import load
 from orderbase.sources.line_files import read_line_files
 
@@ -51,6 +52,14 @@ def test_only_a_newline_ends_a_line(spark, tmp_path):
     ]
 
 
+def test_intermediate_tables_lie_in_one_folder_of_the_application(spark):
+    first, second = (new_stage_dir(spark, "lines") for _ in range(2))
+    assert first != second
+    assert {p.rsplit("/", 1)[0] for p in (first, second)} == {
+        f"{shared_dir(spark)}/stages-{spark.sparkContext.applicationId}"
+    }
+
+
 def test_missing_files_raise(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_line_files(spark, str(tmp_path / "absent.tbl"))
