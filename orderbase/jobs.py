@@ -17,7 +17,8 @@ from orderbase.operators import audit, profile, relational
 from orderbase.plans import allocation, behaviour, history, increments, merge, refresh, repair, reports
 from orderbase.schema import LOAD_ORDER, ORDERS
 from orderbase.session import new_database_name, new_run_dir, path_status
-from orderbase.sources import delimited, load
+from orderbase.sources import database as external
+from orderbase.sources import delimited, load, unload
 from orderbase.streaming import delivery
 from orderbase.warehouse import parquet_path, read_warehouse
 
@@ -352,6 +353,24 @@ def repair_warehouse(spark: SparkSession, base: str) -> DataFrame:
     return repair.repair_warehouse(spark, read_warehouse(spark, base), database, location)
 
 
+def unload_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Write the stored tables as delivery files; every row's line and whether the files hold it."""
+    wh = read_warehouse(spark, base)
+    return unload.unloaded_rows(spark, wh, unload.unload_warehouse(spark, wh, new_run_dir(spark, "unloaded")))
+
+
+def load_external_database(spark: SparkSession, base: str) -> DataFrame:
+    """Load the delivery into a SQL database with enforced keys; every row as the database returns it.
+
+    The database is embedded in this process, so the job needs a session in local mode.  For
+    one that a cluster can reach, call ``sources.database.load_database`` with its address.
+    """
+    name, location = _fresh_database(spark, "external")
+    url, properties = f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    external.load_database(spark, read_lines(spark, base), url, properties, name, location)
+    return external.stored_lines(spark, url, properties)
+
+
 def _streamed(spark: SparkSession, base: str) -> str:
     """Stream the delivery's line files into fresh tables; their folder."""
     run = new_run_dir(spark, "delivery_stream")

@@ -9,7 +9,7 @@ tables: their keys are broadcast while they are few enough, and the versions are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbase.functions.text import char_value
@@ -17,6 +17,7 @@ from orderbase.operators.audit import bounded_broadcast, key_text, union_all
 from orderbase.plans.merge import last_versions
 from orderbase.schema import LOAD_ORDER, TableSpec
 from orderbase.session import shared_dir
+from orderbase.sources.delimited import as_line
 from orderbase.sources.load import QUARANTINE_TABLE, create_database, qualified, rejects, stage_lines, store_table
 from orderbase.warehouse import Warehouse
 
@@ -72,11 +73,6 @@ def keep_history(
     return union_all(out)
 
 
-def as_line(table: TableSpec) -> Column:
-    """A row as a delivered line: each field followed by ``|``, empty where NULL."""
-    return F.concat(*[part for c in table.column_names for part in (F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit("|"))])
-
-
 def table_after(spark: SparkSession, database: str, table: TableSpec, load: int) -> DataFrame:
     """A table's distinct rows as they were after ``load``."""
     return spark.table(qualified(database, table.name)).where(

@@ -108,8 +108,14 @@ def _faults(
     return faults
 
 
-def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
-    """Parse one table's lines: ``file_name, line_number, line, reason`` and
+def as_line(table: TableSpec) -> Column:
+    """A row as a delivered line: each field followed by ``|``, empty where NULL, ``CHAR`` without trailing blanks."""
+    values = [char_value(c.name) if c.kind == "char" else F.col(c.name).cast("string") for c in table.columns]
+    return F.concat(*[part for v in values for part in (F.coalesce(v, F.lit("")), F.lit(DELIMITER))])
+
+
+def validate_lines(lines: DataFrame, table: TableSpec | str, carried: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
+    """Parse one table's lines: the ``carried`` columns (``line`` among them), ``reason`` and
     one typed column per table column (NULL where the line is invalid)."""
     table = spec(table) if isinstance(table, str) else table
     n = len(table.columns)
@@ -118,11 +124,11 @@ def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
     fields = F.split(body, r"\|", -1)
 
     staged = lines.select(
-        *LINE_COLUMNS,
+        *carried,
         line.endswith(DELIMITER).alias("_ends"),
         fields.alias("_fields"),
     ).select(
-        *LINE_COLUMNS,
+        *carried,
         "_ends",
         F.size("_fields").alias("_n"),
         *[
@@ -132,7 +138,7 @@ def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
     )
 
     parsed = staged.select(
-        *LINE_COLUMNS,
+        *carried,
         "_ends",
         "_n",
         *[F.col(f"_raw{i}") for i in range(n)],
@@ -152,7 +158,7 @@ def validate_lines(lines: DataFrame, table: TableSpec | str) -> DataFrame:
     )
 
     checked = parsed.select(
-        *LINE_COLUMNS,
+        *carried,
         F.coalesce(*faults).alias("reason"),
         *table.column_names,
     )
