@@ -1,5 +1,8 @@
 """License notices: whole, edited, repeated and absent."""
 
+import random
+import re
+
 from orderbase.llm.licenses import NOTICES, find_licenses
 
 
@@ -78,3 +81,37 @@ def test_identifiers_titles_and_short_names(spark):
     }
     found = {f[0]: f[1] for f in scan(spark, list(enumerate(texts)))}
     assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+
+
+def every_place(text, notices, least=0.8):
+    """Best match of each notice over all places of the text, by a plain common subsequence without any index."""
+    words, found = re.findall(r"[0-9a-z]+", text.lower()), {}
+    for name, notice in notices.items():
+        wanted = re.findall(r"[0-9a-z]+", notice.lower())
+        for start in range(len(words)):
+            row = [0] * (len(wanted) + 1)
+            for word in words[start : start + len(wanted)]:
+                before = row[:]
+                for i, w in enumerate(wanted, 1):
+                    row[i] = before[i - 1] + 1 if w == word else max(before[i], row[i - 1])
+            if row[-1] >= least * len(wanted):
+                found[name] = max(found.get(name, 0), row[-1])
+    return found
+
+
+def test_edited_notices_are_found_as_by_a_search_of_every_place(spark):
+    # Made-up notices without common parts, of 5 to 30 words, so that each match stands alone.
+    draw = random.Random(5)
+    notices = {f"n{n}": " ".join(f"w{n}x{i}" for i in range(n)) for n in range(5, 31)}
+    rows = []
+    for number in range(300):
+        words = draw.choice(list(notices.values())).split()
+        for _ in range(draw.randint(0, len(words) // 4 + 1)):
+            words[draw.randrange(len(words))] = draw.choice(["other", "the"])
+        around = [["filler"] * draw.randint(0, 9) for _ in range(2)]
+        rows.append((number, " ".join(around[0] + words + around[1])))
+    expected = {(number, name, matched) for number, text in rows for name, matched in every_place(text, notices).items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.license, r.matched_words) for r in find_licenses(docs, notices).collect()}
+    assert found == expected
+    assert 100 < len(found) < 300
