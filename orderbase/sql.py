@@ -12,6 +12,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def sql_file(package: str, name: str) -> str:
-    """Text of ``<package>/<name>.sql`` inside this library."""
-    return (_HERE / package / f"{name}.sql").read_text()
+def sql_file(package: str, *names: str) -> str:
+    """Text of ``<package>/<name>.sql`` inside this library; several names make one statement."""
+    return "".join((_HERE / package / f"{name}.sql").read_text() for name in names)
