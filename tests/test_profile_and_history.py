@@ -3,14 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data, duck
 from orderbase import jobs
 from orderbase.operators.profile import column_profile
 from orderbase.plans import history, merge
 from orderbase.plans.refresh import combined_reports
-from orderbase.schema import LOAD_ORDER, REGION, WAREHOUSE_NAMES
-from orderbase.session import new_database_name, new_run_dir
+from orderbase.schema import LINEITEM, LOAD_ORDER, REGION, WAREHOUSE_NAMES
+from orderbase.session import count_paths, new_database_name, new_run_dir, shared_dir
 from orderbase.sources.load import qualified
 from orderbase.warehouse import catalog_warehouse, read_warehouse
 
@@ -76,3 +77,32 @@ def test_history_gives_the_tables_after_each_load(spark, deliveries, merged):
             found = history.table_after(spark, name, table, load).collect()
             assert set(map(tuple, found)) == expected and len(found) == len(expected), (table.name, load)
     assert spark.table(qualified(name, "load_errors")).count() > 0
+
+
+def test_each_delivery_adds_no_copy_or_shuffle_of_the_stored_rows(spark, deliveries, capsys):
+    name, wh = new_database_name("history"), read_warehouse(spark, data("sf0.001"))
+    copies = f"{shared_dir(spark)}/rdd-*"
+    before = count_paths(spark, copies)
+    history.keep_history(spark, wh, deliveries, name, new_run_dir(spark, name))
+    assert count_paths(spark, copies) == before
+    stored = history.stored_rows(wh["lineitem"], LINEITEM)
+    capsys.readouterr()
+    history.row_versions(stored.union(stored.withColumn("load", F.lit(1))), LINEITEM).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_versions_open_and_close_with_the_values_of_their_key(spark):
+    # Made-up regions: key, name, comment, load.
+    rows = [
+        (1, "A", None, 0), (1, "A", None, 0), (1, "B", None, 0), (1, "A", None, 1), (1, "A", None, 2),  # A stays, B ends
+        (2, "A", "x", 0), (2, "B", "x", 1), (2, "A", "x", 2),  # an old value comes back
+        (3, "A", "x", 1), (3, "A", "x", 2), (3, "A", None, 3),  # new, repeated, then changed
+        (4, "A", "x", 0), (4, "B", "x", 0),  # never delivered
+    ]
+    found = history.row_versions(spark.createDataFrame(rows, "r_regionkey long, r_name string, r_comment string, load int"), REGION)
+    assert Counter(map(tuple, found.collect())) == Counter([
+        (1, "A", None, 0, None), (1, "B", None, 0, 1),
+        (2, "A", "x", 0, 1), (2, "B", "x", 1, 2), (2, "A", "x", 2, None),
+        (3, "A", "x", 1, 3), (3, "A", None, 3, None),
+        (4, "A", "x", 0, None), (4, "B", "x", 0, None),
+    ])
